@@ -134,6 +134,15 @@ def daily_sales_by_period(
     return joined.groupBy("day", "sector", "basis", "period").agg(F.sum("amount").alias("sales"))
 
 
+def tag_periods(daily: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """Restrict precomputed daily sales (any period) to ``periods`` and tag each day's period.
+
+    A day's sales do not depend on which period asks for them, so one pass over the order
+    lines can serve many reports.
+    """
+    return daily.where(_in_periods(F.col("day"), periods)).withColumn("period", _period_of(F.col("day"), periods))
+
+
 def daily_sales(by_period: DataFrame) -> DataFrame:
     """The (day, sector, basis, sales) rows of ``daily_sales_by_period``."""
     return by_period.select("day", "sector", "basis", "sales")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quotaline.config import DEFAULT_AS_OF, DEFAULT_RULES, ReportRules
 from quotaline.functions.dates import ReportDates, to_date
 from quotaline.operators import calendar, invoices, kpi, sales, targets
+from quotaline.operators.audit import calendar_arithmetic, line_arithmetic
 from quotaline.operators import events as feed
 from quotaline.operators.sectors import billing_sectors, customer_sectors
 from quotaline.plans import scorecards
@@ -360,3 +361,14 @@ def missed_late_events_job(spark: SparkSession, root: str, rules: ReportRules =
 
 def string_functions_job(spark: SparkSession, root: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     return feed.event_text_cleanup(_tables(spark, root).order_events, rules)
+
+
+# --- audits ------------------------------------------------------------------------------
+
+
+def date_functions_job(spark: SparkSession, root: str) -> DataFrame:
+    return calendar_arithmetic(_tables(spark, root).order_headers)
+
+
+def numeric_functions_job(spark: SparkSession, root: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    return line_arithmetic(_tables(spark, root).invoice_lines, rules)
