@@ -229,8 +229,7 @@ def event_feed_backfill(
     stored = storage.read_appends(spark, dest, FEED_SCHEMA)
     if stored is not None:
         span = [feed_days(start + dt.timedelta(days=i))[1] for i in range((pending[-1] - start).days + 1)]
-        stored_keys = stored.where(F.col("event_day").isin(span)).select(*FEED_KEYS)
-        window = window.join(stored_keys, list(FEED_KEYS), "left_anti")
+        window = merge.without_keys(window, stored.where(F.col("event_day").isin(span)), FEED_KEYS, FEED_SCHEMA)
     planned = _stage(
         spark, window.withColumn("run_day", F.greatest(F.col("event_on"), F.lit(pending[0]))), "feed-backfill-plan"
     )
