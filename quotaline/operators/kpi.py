@@ -27,14 +27,21 @@ def attainment(actuals: DataFrame, targets: DataFrame, keys: Sequence[str]) -> D
 def expected_pace(targets: DataFrame, days: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Daily target, target to date and expected pace per target row, from the working-day counts.
 
-    ``days`` is the one-row output of ``working_days``; it is joined on the month. All three
-    values are null when the target is null or zero or the month has no working day.
+    ``days`` is the one-row output of ``working_days``; its counts are attached as scalar
+    sub-queries. All three values are null when the target is null or zero or the month has
+    no working day.
     """
     keys = list(keys)
+    targets = targets.withColumns(
+        {
+            "total_days": days.select("total_days").scalar(),
+            "elapsed_days": days.select("elapsed_days").scalar(),
+        }
+    )
     t = F.col("target").cast("double")
     valid = (t != 0) & (F.col("total_days") != 0)
     daily = F.when(valid, F.try_divide(t, F.col("total_days").cast("double")))
-    return targets.join(days, "month").select(
+    return targets.select(
         "month",
         *keys,
         daily.alias("daily_target"),
