@@ -26,13 +26,28 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Files already checked in this process, by path and modification time: a file that is
+# rewritten gets a new time and is checked again.
+_VERIFIED: dict[tuple[str, int, str], bool] = {}
+
+
+def _modified(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(hpath).getModificationTime())
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read ``path`` with ``schema`` after checking that the stored schema matches it."""
-    stored = spark.read.format(fmt).load(path).schema
-    if _shape(stored) != _shape(schema):
-        raise SchemaDriftError(
-            f"{path}: stored columns {_shape(stored)} differ from declared {_shape(schema)}"
-        )
+    key = (path, _modified(spark, path), schema.json())
+    if key not in _VERIFIED:
+        stored = spark.read.format(fmt).load(path).schema
+        if _shape(stored) != _shape(schema):
+            raise SchemaDriftError(
+                f"{path}: stored columns {_shape(stored)} differ from declared {_shape(schema)}"
+            )
+        _VERIFIED[key] = True
     return spark.read.format(fmt).schema(schema).load(path)
 
 
