@@ -106,11 +106,14 @@ def _pending(spark: SparkSession, dest: str, runs: list[dt.date]) -> list[dt.dat
     return []
 
 
-def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder of the work folder and read it back (cuts the lineage)."""
+def _stage(spark: SparkSession, df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` to a new folder of the work folder and read it back (cuts the lineage).
+
+    Returns the frame and the folder, which the caller removes once its runs are written.
+    """
     path = fresh_dir(spark, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
 
 
 def sector_scorecard_history(
@@ -131,12 +134,13 @@ def sector_scorecard_history(
     tables = SourceTables(spark, root)
     pending = _pending(spark, dest, month_starts(to_date(first_run), to_date(last_run)))
     if pending:
-        daily = _stage(spark, jobs.all_daily_sales(spark, tables, rules).drop("period"), "daily-sales")
+        daily, staged = _stage(spark, jobs.all_daily_sales(spark, tables, rules).drop("period"), "daily-sales")
         for as_of in pending:
             by_period = tag_periods(daily, report_periods(ReportDates.of(as_of)))
             rows = jobs.sector_scorecard_job(spark, tables, as_of, rules, by_period)
             publish_sector_rows(spark, rows, dest)
             storage.mark_run(spark, dest, as_of.isoformat())
+        storage.remove_own(spark, staged)
     return read_sector_table(spark, dest)
 
 
@@ -153,11 +157,12 @@ def branch_scorecard_history(
     tables = SourceTables(spark, root)
     pending = _pending(spark, dest, month_starts(to_date(first_run), to_date(last_run)))
     if pending:
-        daily_net = _stage(spark, jobs.all_invoice_net_revenue(spark, tables, rules), "daily-net-revenue")
+        daily_net, staged = _stage(spark, jobs.all_invoice_net_revenue(spark, tables, rules), "daily-net-revenue")
         for as_of in pending:
             rows = jobs.branch_scorecard_job(spark, tables, as_of, rules, daily_net)
             publish_branch_rows(spark, rows, dest)
             storage.mark_run(spark, dest, as_of.isoformat())
+        storage.remove_own(spark, staged)
     return read_branch_table(spark, dest)
 
 
@@ -230,7 +235,7 @@ def event_feed_backfill(
     if stored is not None:
         span = [feed_days(start + dt.timedelta(days=i))[1] for i in range((pending[-1] - start).days + 1)]
         window = merge.without_keys(window, stored.where(F.col("event_day").isin(span)), FEED_KEYS, FEED_SCHEMA)
-    planned = _stage(
+    planned, staged = _stage(
         spark, window.withColumn("run_day", F.greatest(F.col("event_on"), F.lit(pending[0]))), "feed-backfill-plan"
     )
     # Runs that add rows: at most one entry per day of the range.
@@ -240,6 +245,7 @@ def event_feed_backfill(
             rows = storage.conform(planned.where(F.col("run_day") == F.lit(as_of)), FEED_SCHEMA)
             storage.append_dir(rows, dest, "event_day", FEED_KEYS)
         storage.mark_run(spark, dest, as_of.isoformat())
+    storage.remove_own(spark, staged)
     return read_feed(spark, dest)
 
 

@@ -133,6 +133,12 @@ def append_dir(df: DataFrame, path: str, partition_column: str | None, keys: tup
         df.write.mode("append").parquet(path)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job created earlier in the same run."""
+    fs, root, _ = filesystem(spark, path)
+    fs.delete(root, True)
+
+
 def mark_run(spark: SparkSession, path: str, label: str) -> None:
     """Record that the run ``label`` of a multi-run job finished."""
     fs, root, jvm = filesystem(spark, path)
