@@ -11,6 +11,8 @@ import calendar
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 
 def to_date(value: dt.date | str) -> dt.date:
     """Accept a date or an ISO ``yyyy-mm-dd`` string."""
@@ -46,6 +48,22 @@ def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
     return out
 
 
+RUN_COLUMNS = "as_of date, cutoff date, month date, month_end date, prior_month date, prior_cutoff date"
+
+
+def runs_frame(spark, as_ofs) -> DataFrame:
+    """One row per run date with its resolved report dates.
+
+    A parameter table with one row per requested run (never per data row), so it is always
+    small enough to broadcast.
+    """
+    rows = []
+    for as_of in as_ofs:
+        d = ReportDates.of(as_of)
+        rows.append((d.as_of, d.cutoff, d.month, d.month_end, d.prior_month, d.prior_cutoff))
+    return spark.createDataFrame(rows, RUN_COLUMNS)
+
+
 @dataclass(frozen=True)
 class ReportDates:
     """The dates a month-to-date report needs, resolved once from ``as_of``."""

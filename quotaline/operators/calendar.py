@@ -19,12 +19,13 @@ def _days(spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame:
     return spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
 
 
-def _flag_days(days: DataFrame, holidays: DataFrame) -> DataFrame:
+def _flag_days(days: DataFrame, holidays: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     listed = holidays.select("day").distinct().withColumn("is_holiday", F.lit(True))
     weekday = F.dayofweek("day")
     return (
         days.join(listed, "day", "left")
         .select(
+            *keep,
             "day",
             weekday.alias("weekday"),
             F.coalesce(F.col("is_holiday"), F.lit(False)).alias("is_holiday"),
@@ -64,3 +65,17 @@ def working_day_calendar(
             F.count_if("is_working").cast("int").alias("total_days"),
         )
     )
+
+
+def run_working_days(runs: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Working days of each run's month, and those elapsed up to its cutoff, one row per run.
+
+    ``runs`` is the parameter table of ``functions.dates.runs_frame``; each run expands to the
+    days of its month (at most 31 rows per run).
+    """
+    days = runs.select("as_of", "cutoff", F.explode(F.sequence("month", "month_end")).alias("day"))
+    flagged = _flag_days(days, holidays, keep=("as_of", "cutoff"))
+    return flagged.groupBy("as_of").agg(
+        F.count_if("is_working").cast("int").alias("total_days"),
+        F.count_if(F.col("is_working") & (F.col("day") <= F.col("cutoff"))).cast("int").alias("elapsed_days"),
+    )

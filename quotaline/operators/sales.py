@@ -134,15 +134,6 @@ def daily_sales_by_period(
     return joined.groupBy("day", "sector", "basis", "period").agg(F.sum("amount").alias("sales"))
 
 
-def tag_periods(daily: DataFrame, periods: Sequence[Period]) -> DataFrame:
-    """Restrict precomputed daily sales (any period) to ``periods`` and tag each day's period.
-
-    A day's sales do not depend on which period asks for them, so one pass over the order
-    lines can serve many reports.
-    """
-    return daily.where(_in_periods(F.col("day"), periods)).withColumn("period", _period_of(F.col("day"), periods))
-
-
 def daily_sales(by_period: DataFrame) -> DataFrame:
     """The (day, sector, basis, sales) rows of ``daily_sales_by_period``."""
     return by_period.select("day", "sector", "basis", "sales")
@@ -166,14 +157,33 @@ def sector_rollup(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def period_sales(by_period: DataFrame, dates: ReportDates) -> DataFrame:
-    """Month-to-date and prior-year sales with ``GERAL`` rows, from one aggregation.
+def run_period_sales(daily: DataFrame, runs: DataFrame) -> DataFrame:
+    """Month-to-date and prior-year sales of every run, per sector and basis, with GERAL rows.
 
-    Columns: period, month (last year's month for prior rows), sector, basis, value.
+    ``daily`` holds (day, sector, basis, sales) for at least the runs' periods; ``runs`` is the
+    small parameter table of ``functions.dates.runs_frame``. Each run contributes two month
+    keys (its month, up to the cutoff, and the same month a year earlier, up to the same day),
+    so one equi-join on the month tags every daily row with the runs and period it belongs
+    to, and one aggregation rolls all of them up.
+    Columns: as_of, period, basis, sector, value.
     """
-    rolled = sector_rollup(by_period.where(F.col("period").isNotNull()), ["period", "basis"])
-    month = F.when(F.col("period") == CURRENT, F.lit(dates.month)).otherwise(F.lit(dates.prior_month))
-    return rolled.select("period", month.alias("month"), "sector", "basis", "value")
+    keys = runs.select(
+        "as_of",
+        F.inline(
+            F.array(
+                F.struct(F.col("month").alias("key_month"), F.col("cutoff").alias("last_day"), F.lit(CURRENT).alias("period")),
+                F.struct(
+                    F.col("prior_month").alias("key_month"), F.col("prior_cutoff").alias("last_day"), F.lit(PRIOR).alias("period")
+                ),
+            )
+        ),
+    )
+    tagged = (
+        daily.select("day", "sector", "basis", "sales", F.trunc("day", "month").alias("key_month"))
+        .join(F.broadcast(keys), "key_month")
+        .where(F.col("day") <= F.col("last_day"))
+    )
+    return sector_rollup(tagged, ["as_of", "period", "basis"])
 
 
 def mtd_sales(by_period: DataFrame, dates: ReportDates) -> DataFrame:

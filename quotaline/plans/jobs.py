@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotaline.config import DEFAULT_AS_OF, DEFAULT_RULES, ReportRules
-from quotaline.functions.dates import ReportDates, to_date
+from quotaline.functions.dates import ReportDates, runs_frame, to_date
 from quotaline.operators import calendar, invoices, kpi, sales, targets
 from quotaline.operators.audit import calendar_arithmetic, line_arithmetic
 from quotaline.operators import events as feed
@@ -203,18 +203,17 @@ def sector_kpi_wide_job(
     root: str | SourceTables,
     as_of: dt.date = DEFAULT_AS_OF,
     rules: ReportRules = DEFAULT_RULES,
-    by_period: DataFrame | None = None,
 ) -> DataFrame:
-    """Wide sector KPIs; ``by_period`` may supply precomputed daily sales (see the back-fill)."""
+    """Wide sector KPIs of one run (with its ``as_of`` and internal coverage columns)."""
     t = _tables(spark, root)
-    dates = ReportDates.of(as_of)
-    daily = by_period if by_period is not None else sales_by_period(spark, t, as_of, rules)
-    return scorecards.sector_kpi_wide(spark, sales.period_sales(daily, dates), t.targets, t.holidays, dates, rules)
+    daily = sales_by_period(spark, t, as_of, rules)
+    runs = runs_frame(spark, [to_date(as_of)])
+    return scorecards.sector_kpi_wide(daily, t.targets, t.holidays, runs, rules)
 
 
 def sector_kpi_wide_view(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The wide sector KPI row without its internal prior-year coverage flag."""
-    return sector_kpi_wide_job(spark, root, as_of).drop("has_prior")
+    """One wide row per sector and basis: actual, target, attainment, pace, variance, last year."""
+    return sector_kpi_wide_job(spark, root, as_of).drop("as_of", "has_prior", "prior_month")
 
 
 def sector_scorecard_job(
@@ -222,11 +221,9 @@ def sector_scorecard_job(
     root: str | SourceTables,
     as_of: dt.date = DEFAULT_AS_OF,
     rules: ReportRules = DEFAULT_RULES,
-    by_period: DataFrame | None = None,
 ) -> DataFrame:
     """The long sector indicator table for ``as_of`` (not published; see ``publish``)."""
-    wide = sector_kpi_wide_job(spark, root, as_of, rules, by_period)
-    return scorecards.sector_scorecard_rows(wide, ReportDates.of(as_of))
+    return scorecards.sector_scorecard_rows(sector_kpi_wide_job(spark, root, as_of, rules)).drop("as_of")
 
 
 # --- invoices and branch KPIs ------------------------------------------------------------
@@ -263,19 +260,11 @@ def all_invoice_net_revenue(spark: SparkSession, root: str | SourceTables, rules
 
 
 def branch_mtd_revenue_job(
-    spark: SparkSession,
-    root: str | SourceTables,
-    as_of: dt.date = DEFAULT_AS_OF,
-    rules: ReportRules = DEFAULT_RULES,
-    daily_net: DataFrame | None = None,
+    spark: SparkSession, root: str | SourceTables, as_of: dt.date = DEFAULT_AS_OF, rules: ReportRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Month-to-date revenue per branch; ``daily_net`` may supply precomputed daily revenue."""
+    """Month-to-date net revenue per branch."""
     dates = ReportDates.of(as_of)
-    if daily_net is None:
-        daily_net = invoice_net_revenue_job(spark, root, as_of, rules)
-    else:
-        daily_net = daily_net.where(F.col("day").between(F.lit(dates.month), F.lit(dates.cutoff)))
-    return invoices.branch_mtd_revenue(daily_net, dates.month)
+    return invoices.branch_mtd_revenue(invoice_net_revenue_job(spark, root, as_of, rules), dates.month)
 
 
 def branch_revenue_history_job(spark: SparkSession, root: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
@@ -313,17 +302,17 @@ def branch_kpi_wide_job(
     root: str | SourceTables,
     as_of: dt.date = DEFAULT_AS_OF,
     rules: ReportRules = DEFAULT_RULES,
-    daily_net: DataFrame | None = None,
 ) -> DataFrame:
+    """Wide branch KPIs of one run (with its ``as_of`` and internal coverage columns)."""
     t = _tables(spark, root)
-    dates = ReportDates.of(as_of)
-    revenue = branch_mtd_revenue_job(spark, t, as_of, rules, daily_net)
-    return scorecards.branch_kpi_wide(spark, revenue, t.targets, t.holidays, dates, rules)
+    daily_net = invoice_net_revenue_job(spark, t, as_of, rules)
+    runs = runs_frame(spark, [to_date(as_of)])
+    return scorecards.branch_kpi_wide(daily_net, t.targets, t.holidays, runs, rules)
 
 
 def branch_kpi_wide_view(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The wide branch KPI row without its internal coverage flags."""
-    return branch_kpi_wide_job(spark, root, as_of).drop("has_actual", "has_target")
+    """One wide row per branch: net revenue, target, attainment, expected pace, variance."""
+    return branch_kpi_wide_job(spark, root, as_of).drop("as_of", "has_actual", "has_target")
 
 
 def branch_scorecard_job(
@@ -331,11 +320,9 @@ def branch_scorecard_job(
     root: str | SourceTables,
     as_of: dt.date = DEFAULT_AS_OF,
     rules: ReportRules = DEFAULT_RULES,
-    daily_net: DataFrame | None = None,
 ) -> DataFrame:
     """The long branch indicator table for ``as_of`` (not published; see ``publish``)."""
-    wide = branch_kpi_wide_job(spark, root, as_of, rules, daily_net)
-    return scorecards.branch_scorecard_rows(wide, ReportDates.of(as_of))
+    return scorecards.branch_scorecard_rows(branch_kpi_wide_job(spark, root, as_of, rules)).drop("as_of")
 
 
 # --- order events ------------------------------------------------------------------------

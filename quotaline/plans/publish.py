@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotaline.config import DEFAULT_AS_OF, DEFAULT_RULES, ReportRules
-from quotaline.functions.dates import ReportDates, month_starts, to_date
+from quotaline.functions.dates import month_starts, runs_frame, to_date
 from quotaline.operators import events as feed
-from quotaline.operators.sales import report_periods, tag_periods
-from quotaline.plans import jobs
+from quotaline.plans import jobs, scorecards
 from quotaline.session import fresh_dir
 from quotaline.sinks import merge, storage
 from quotaline.sources.schemas import (
@@ -116,6 +115,24 @@ def _stage(spark: SparkSession, df: DataFrame, name: str) -> tuple[DataFrame, st
     return spark.read.schema(df.schema).parquet(path), path
 
 
+def _backfill(
+    spark: SparkSession,
+    dest: str,
+    runs: list[dt.date],
+    rows: DataFrame,
+    publish_rows,
+) -> None:
+    """Stage the rows of all pending runs once, then upsert each run's rows in date order."""
+    staged, folder = _stage(spark, rows, "report-runs")
+    # Runs that produced rows: at most one entry per run.
+    busy = {r[0] for r in staged.select("as_of").distinct().collect()}
+    for as_of in runs:
+        if as_of in busy:
+            publish_rows(spark, staged.where(F.col("as_of") == F.lit(as_of)).drop("as_of"), dest)
+        storage.mark_run(spark, dest, as_of.isoformat())
+    storage.remove_own(spark, folder)
+
+
 def sector_scorecard_history(
     spark: SparkSession,
     root: str,
@@ -127,20 +144,17 @@ def sector_scorecard_history(
     """Back-fill the sector indicator table with one closed-month report per month, in order.
 
     Each run reports the month before its run date and is upserted on its own; a stopped
-    back-fill resumes at the first run not yet recorded. Daily sales over the whole extract
-    are computed once and staged, so the order lines are read once for all runs.
+    back-fill resumes at the first run not yet recorded. The reports of all pending runs are
+    computed in one plan (daily sales over the whole extract, one pass over the order lines)
+    and staged; each run then upserts its own rows.
     """
     dest = _dest(spark, dest, "sector-history")
     tables = SourceTables(spark, root)
     pending = _pending(spark, dest, month_starts(to_date(first_run), to_date(last_run)))
     if pending:
-        daily, staged = _stage(spark, jobs.all_daily_sales(spark, tables, rules).drop("period"), "daily-sales")
-        for as_of in pending:
-            by_period = tag_periods(daily, report_periods(ReportDates.of(as_of)))
-            rows = jobs.sector_scorecard_job(spark, tables, as_of, rules, by_period)
-            publish_sector_rows(spark, rows, dest)
-            storage.mark_run(spark, dest, as_of.isoformat())
-        storage.remove_own(spark, staged)
+        daily = jobs.all_daily_sales(spark, tables, rules).drop("period")
+        wide = scorecards.sector_kpi_wide(daily, tables.targets, tables.holidays, runs_frame(spark, pending), rules)
+        _backfill(spark, dest, pending, scorecards.sector_scorecard_rows(wide), publish_sector_rows)
     return read_sector_table(spark, dest)
 
 
@@ -157,12 +171,9 @@ def branch_scorecard_history(
     tables = SourceTables(spark, root)
     pending = _pending(spark, dest, month_starts(to_date(first_run), to_date(last_run)))
     if pending:
-        daily_net, staged = _stage(spark, jobs.all_invoice_net_revenue(spark, tables, rules), "daily-net-revenue")
-        for as_of in pending:
-            rows = jobs.branch_scorecard_job(spark, tables, as_of, rules, daily_net)
-            publish_branch_rows(spark, rows, dest)
-            storage.mark_run(spark, dest, as_of.isoformat())
-        storage.remove_own(spark, staged)
+        daily_net = jobs.all_invoice_net_revenue(spark, tables, rules)
+        wide = scorecards.branch_kpi_wide(daily_net, tables.targets, tables.holidays, runs_frame(spark, pending), rules)
+        _backfill(spark, dest, pending, scorecards.branch_scorecard_rows(wide), publish_branch_rows)
     return read_branch_table(spark, dest)
 
 
