@@ -74,8 +74,15 @@ def run_working_days(runs: DataFrame, holidays: DataFrame) -> DataFrame:
     days of its month (at most 31 rows per run).
     """
     days = runs.select("as_of", "cutoff", F.explode(F.sequence("month", "month_end")).alias("day"))
-    flagged = _flag_days(days, holidays, keep=("as_of", "cutoff"))
-    return flagged.groupBy("as_of").agg(
-        F.count_if("is_working").cast("int").alias("total_days"),
-        F.count_if(F.col("is_working") & (F.col("day") <= F.col("cutoff"))).cast("int").alias("elapsed_days"),
+    # A date listed twice repeats only a holiday row, which never counts, so the holiday
+    # list needs no de-duplication here.
+    listed = holidays.select("day", F.lit(True).alias("is_holiday"))
+    working = F.dayofweek("day").between(2, 6) & F.col("is_holiday").isNull()
+    return (
+        days.join(listed, "day", "left")
+        .groupBy("as_of")
+        .agg(
+            F.count_if(working).cast("int").alias("total_days"),
+            F.count_if(working & (F.col("day") <= F.col("cutoff"))).cast("int").alias("elapsed_days"),
+        )
     )
