@@ -98,12 +98,12 @@ def missed_late_events(
     A daily run on day D sees events dated D−1 and D, so an event recorded more than one day
     after its event date is never published.
     """
-    distinct_events = release_events(events, rules).distinct()
-    hits = distinct_events.join(routes.select("order_id"), "order_id", "left_semi")
     late: Column = F.to_date("recorded_at") > F.date_add("event_on", 1)
+    # Lateness is a property of the row, so it is tested before the de-duplication shuffle.
+    distinct_late = release_events(events, rules).where(late).distinct()
+    hits = distinct_late.join(routes.select("order_id"), "order_id", "left_semi")
     return (
-        hits.where(late)
-        .groupBy("event_on")
+        hits.groupBy("event_on")
         .agg(
             F.count("*").alias("missed"),
             F.count_distinct(without_commas("order_id")).alias("orders"),
