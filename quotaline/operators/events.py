@@ -34,17 +34,22 @@ def feed_rows(events: DataFrame, rules: ReportRules = DEFAULT_RULES, keep: tuple
 def routed(
     events: DataFrame, routes: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
-    """The events whose raw order number has at least one routing row.
+    """The events whose raw order number has at least one routing row, each event row once.
 
-    A window of a few days of events is small next to the routing table, so when its
-    checked size allows it is broadcast and the routes stream past it once; the result is
-    de-duplicated by the caller, which also absorbs orders with several routing rows.
-    Otherwise a shuffled semi join keeps each event once.
+    An order can have many routing rows, so routes are first reduced to distinct order
+    numbers (combined map-side before any shuffle); no join emits one row per routing row.
+    When the events' distinct order numbers fit the broadcast limit, the routing table streams
+    past them once and only the matching numbers are shuffled; otherwise the events are
+    semi-joined to all distinct routed numbers.
     """
-    small = broadcast_if_small(events, broadcast_rows)
-    if small is not events:
-        return routes.select("order_id").join(small, "order_id")
-    return events.join(routes.select("order_id"), "order_id", "left_semi")
+    ids = events.select("order_id").distinct()
+    small = broadcast_if_small(ids, broadcast_rows)
+    route_ids = routes.select("order_id")
+    if small is not ids:
+        matched = route_ids.join(small, "order_id", "left_semi").distinct()
+        # At most one row per checked order number, so the matched set is broadcast too.
+        return events.join(F.broadcast(matched), "order_id", "left_semi")
+    return events.join(route_ids.distinct(), "order_id", "left_semi")
 
 
 def release_events(events: DataFrame, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
@@ -101,7 +106,7 @@ def missed_late_events(
     late: Column = F.to_date("recorded_at") > F.date_add("event_on", 1)
     # Lateness is a property of the row, so it is tested before the de-duplication shuffle.
     distinct_late = release_events(events, rules).where(late).distinct()
-    hits = distinct_late.join(routes.select("order_id"), "order_id", "left_semi")
+    hits = routed(distinct_late, routes)
     return (
         hits.groupBy("event_on")
         .agg(
