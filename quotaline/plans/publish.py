@@ -271,16 +271,18 @@ def order_event_feed_stream(
     dest: str | None = None,
     checkpoint: str | None = None,
     rules: ReportRules = DEFAULT_RULES,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Catch the feed table up with the event log as a stream and return the table.
 
-    Re-running with the same ``dest`` and ``checkpoint`` resumes where the last run stopped.
+    Re-running with the same ``dest`` and ``checkpoint`` resumes where the last run stopped;
+    ``files_per_batch`` caps the event files read per micro-batch.
     """
     dest = _dest(spark, dest, "feed-stream")
     checkpoint = checkpoint if checkpoint is not None else f"{dest}/_checkpoint"
     tables = SourceTables(spark, root)
     query = start_feed_stream(
-        spark, events_glob(root), tables.order_routes, dest, checkpoint, rules
+        spark, events_glob(root), tables.order_routes, dest, checkpoint, rules, files_per_batch=files_per_batch
     )
     query.awaitTermination()
     return read_feed(spark, dest)
