@@ -38,16 +38,17 @@ def routed(
 
     An order can have many routing rows, so routes are first reduced to distinct order
     numbers (combined map-side before any shuffle); no join emits one row per routing row.
-    When the events' distinct order numbers fit the broadcast limit, the routing table streams
-    past them once and only the matching numbers are shuffled; otherwise the events are
+    When the events fit the broadcast limit, the routing table streams past their order
+    numbers once and only the matching numbers are shuffled; otherwise the events are
     semi-joined to all distinct routed numbers.
     """
-    ids = events.select("order_id").distinct()
+    ids = events.select("order_id")
     small = broadcast_if_small(ids, broadcast_rows)
     route_ids = routes.select("order_id")
     if small is not ids:
+        # A semi join emits each routing row at most once, whatever the repeats on its build side.
         matched = route_ids.join(small, "order_id", "left_semi").distinct()
-        # At most one row per checked order number, so the matched set is broadcast too.
+        # At most one row per checked event row, so the matched set is broadcast too.
         return events.join(F.broadcast(matched), "order_id", "left_semi")
     return events.join(route_ids.distinct(), "order_id", "left_semi")
 
