@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotaline.config import DEFAULT_AS_OF, DEFAULT_RULES, ReportRules
 from quotaline.functions.dates import ReportDates, runs_frame, to_date

@@ -4,8 +4,8 @@ dispatch table, and back-fills over many run dates.
 Every publication is set-based (one Spark write per run, never one statement per row),
 skips the write when the run has no rows, and can be repeated without changing the table.
 Back-fills record each finished run, so a stopped back-fill resumes at the first run not
-yet done; they read the large fact tables once for all their runs, staging the small daily
-aggregates in the work folder.
+yet done; they read the large fact tables once for all their runs, staging every run's rows
+in the work folder before writing them run by run.
 """
 
 from __future__ import annotations
