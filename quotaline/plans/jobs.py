@@ -358,3 +358,13 @@ def date_functions_job(spark: SparkSession, root: str) -> DataFrame:
 
 def numeric_functions_job(spark: SparkSession, root: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     return line_arithmetic(_tables(spark, root).invoice_lines, rules)
+
+
+def target_sheet_gaps_job(
+    spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, rules: ReportRules = DEFAULT_RULES
+) -> DataFrame:
+    """Sectors and branches whose sales and targets do not line up in the report month."""
+    t = _tables(spark, root)
+    sector_wide = sector_kpi_wide_job(spark, t, as_of, rules)
+    branch_wide = branch_kpi_wide_job(spark, t, as_of, rules)
+    return scorecards.target_sheet_gaps(sector_wide, branch_wide, t.zones, rules).drop("as_of")
