@@ -181,6 +181,12 @@ FROM wide WHERE sector <> 'GERAL' AND has_actual AND NOT has_target
 UNION
 SELECT DISTINCT month, 'SETOR', sector, 'target without sector'
 FROM wide WHERE sector <> 'GERAL' AND has_target AND sector NOT IN (SELECT sector FROM zone_names WHERE sector IS NOT NULL)
+UNION
+SELECT DISTINCT month, 'SETOR', sector, 'target is null'
+FROM wide WHERE sector <> 'GERAL' AND has_target AND target IS NULL
 UNION ALL
-SELECT month, 'FILIAL', branch, CASE WHEN has_actual THEN 'revenue without target' ELSE 'target without revenue' END
-FROM b_bwide WHERE has_actual <> has_target
+SELECT month, 'FILIAL', branch,
+       CASE WHEN has_actual AND NOT has_target THEN 'revenue without target'
+            WHEN has_target AND NOT has_actual THEN 'target without revenue'
+            ELSE 'target is null' END
+FROM b_bwide WHERE has_actual <> has_target OR (has_target AND target IS NULL)
