@@ -130,3 +130,21 @@ def test_zero_pace_gives_null_variance(spark):
     attained = jobs.sector_attainment_job(spark, folder, dt.date(2024, 1, 2)).collect()
     assert variance and all(r.pace_variance is None for r in variance)
     assert any(r.attainment is not None for r in attained)
+
+
+def test_target_sheet_gaps(spark):
+    tables = fixtures.sales_tables()
+    tables.update({k: v for k, v in fixtures.invoice_tables().items() if k in ("invoices", "invoice_lines")})
+    # A made-up sector goal under a name no zone carries, and a branch goal with no amount.
+    tables["targets"] = tables["targets"] + [
+        (dt.date(2024, 1, 1), "SETOR", "NOWHERE", None, fixtures.D("10.00")),
+        (dt.date(2024, 1, 1), "FILIAL", None, 5, None),
+    ]
+    folder = _folder(spark, tables)
+    gaps = {(r.scope, r.entity, r.issue) for r in jobs.target_sheet_gaps_job(spark, folder, AS_OF).collect()}
+    assert gaps == {
+        ("SETOR", "WEST", "sales without target"),
+        ("SETOR", "NOWHERE", "target without sector"),
+        ("FILIAL", "MATRIZ", "target without revenue"),
+        ("FILIAL", "CHAPECO", "target without revenue"),
+    }
