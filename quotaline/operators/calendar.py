@@ -72,20 +72,20 @@ def working_day_calendar(
     )
 
 
-def run_working_days(runs: DataFrame, holidays: DataFrame) -> DataFrame:
+def run_working_days(runs: DataFrame, holidays: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Working days of each run's month, and those elapsed up to its cutoff, one row per run.
 
     ``runs`` is the parameter table of ``functions.dates.runs_frame``; each run expands to the
-    days of its month (at most 31 rows per run).
+    days of its month (at most 31 rows per run). ``keep`` names run columns to carry along.
     """
-    days = runs.select("as_of", "cutoff", F.explode(F.sequence("month", "month_end")).alias("day"))
+    days = runs.select("as_of", *keep, "cutoff", F.explode(F.sequence("month", "month_end")).alias("day"))
     # A date listed twice repeats only a holiday row, which never counts, so the holiday
     # list needs no de-duplication here.
     listed = holidays.select("day", F.lit(True).alias("is_holiday"))
     working = F.dayofweek("day").between(2, 6) & F.col("is_holiday").isNull()
     return (
         days.join(listed, "day", "left")
-        .groupBy("as_of")
+        .groupBy("as_of", *keep)
         .agg(
             F.count_if(working).cast("int").alias("total_days"),
             F.count_if(working & (F.col("day") <= F.col("cutoff"))).cast("int").alias("elapsed_days"),
