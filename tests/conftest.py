@@ -2,12 +2,14 @@ import os
 import tempfile
 
 import pytest
+from pyspark import SparkContext
+from pyspark.conf import SparkConf
 from pyspark.sql import SparkSession
 
 
 @pytest.fixture(scope="session")
 def spark():
-    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    SparkContext._ensure_initialized()
     builder = (
         SparkSession.builder.master("local[8]")
         .appName("quotaline-tests")
@@ -16,9 +18,9 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
     )
+    if not SparkConf().contains("spark.checkpoint.dir"):
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", work)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
