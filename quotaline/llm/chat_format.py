@@ -43,14 +43,12 @@ def fingerprint(record: Column) -> Column:
     """Hash of the known field paths of a JSON record."""
     known = F.array(*[F.lit(p) for p in sorted({p for paths in LAYOUTS for p in paths})])
     none = F.array().cast("array<string>")
-    nested = [
-        F.transform(
-            F.coalesce(F.json_object_keys(F.get_json_object(record, f"$.{name}[0]")), none),
-            lambda key, name=name: F.concat(F.lit(f"{name}."), key),
-        )
-        for name in MESSAGE_LISTS
-    ]
-    paths = F.concat(F.coalesce(F.json_object_keys(record), none), *nested)
+
+    def within(name: str) -> Column:
+        first = F.json_object_keys(F.get_json_object(record, f"$.{name}[0]"))
+        return F.transform(F.coalesce(first, none), lambda key: F.concat(F.lit(f"{name}."), key))
+
+    paths = F.concat(F.coalesce(F.json_object_keys(record), none), *map(within, MESSAGE_LISTS))
     return F.xxhash64(F.array_join(F.array_sort(F.array_intersect(paths, known)), "\n"))
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from quotaline.llm.components import components
-from quotaline.llm.shingles import scrambled, shingle_set
+from quotaline.llm.shingles import reordered, shingle_set
 
 #: Token orders that a pair must pass.
 ORDERS = (1, 2)
@@ -52,17 +52,17 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int |
             yield doc_id.as_py(), shingle_set(text.as_py(), width)
 
 
-def _count_key(shingles: np.ndarray, ranges: int) -> np.ndarray:
-    """Range in the upper half, four bytes of the shingle in the lower."""
-    return ((shingles >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32) << np.uint64(32)) | (shingles & LOW)
+def _count_keys(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """The leading bits of shingles: ``bits`` for the range in which they are counted, and four bytes."""
+    return shingles >> np.uint64(32 - bits)
 
 
-def _frequent(texts: DataFrame, width: int, ranges: int) -> np.ndarray:
+def _frequent(texts: DataFrame, width: int, bits: int) -> np.ndarray:
     """Count keys of the most used shingles, sorted."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def packed(sets: list[np.ndarray]) -> pa.RecordBatch:
-            keys = np.sort(_count_key(np.concatenate(sets), ranges))
+            keys = np.sort(_count_keys(np.concatenate(sets), bits))
             found, starts = np.unique(keys >> np.uint64(32), return_index=True)
             parts = np.split((keys & LOW).astype(np.uint32), starts[1:])
             return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array([p.tobytes() for p in parts], pa.binary())], ["range", "keys"])
@@ -90,7 +90,7 @@ def _frequent(texts: DataFrame, width: int, ranges: int) -> np.ndarray:
 
     counted = (
         texts.mapInArrow(send, "range int, keys binary")
-        .repartition(ranges, "range")
+        .repartition(2**bits, "range")
         .mapInArrow(count, "key long, uses long")
         .checkpoint()
     )
@@ -103,11 +103,11 @@ def _frequent(texts: DataFrame, width: int, ranges: int) -> np.ndarray:
     return np.sort(counted.filter(level >= lowest).select("key").toArrow().column("key").to_numpy().astype(np.uint64))
 
 
-def _ranked(shingles: np.ndarray, order: int, frequent: np.ndarray, ranges: int) -> np.ndarray:
+def _ranked(shingles: np.ndarray, order: int, frequent: np.ndarray, bits: int) -> np.ndarray:
     """The shingles as tokens that sort by this order: frequent ones last, otherwise as if at random."""
-    tokens = scrambled(shingles, order) >> np.uint64(1)
+    tokens = reordered(shingles, order) >> np.uint64(1)
     if len(frequent):
-        keys = _count_key(shingles, ranges)
+        keys = _count_keys(shingles, bits)
         at = np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)
         tokens |= (frequent[at] == keys).astype(np.uint64) << np.uint64(63)
     return np.sort(tokens)
@@ -148,7 +148,7 @@ def _profiles(texts: DataFrame, width: int) -> DataFrame:
             for _, shingles in _sets(iter([batch]), width):
                 sizes.append(len(shingles))
                 digests.append(xxh3_128_digest(shingles.tobytes()))
-                least = [[int(scrambled(shingles, h).min()) for h in pair] for pair in FAMILY_HASHES] if len(shingles) else []
+                least = [[int(reordered(shingles, h).min()) for h in pair] for pair in FAMILY_HASHES] if len(shingles) else []
                 keys.append([(31 * one + two) % 2**63 for one, two in least])
             columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "families"])
@@ -164,7 +164,7 @@ def _family_links(heads: DataFrame, texts: DataFrame, width: int, percent: int)
     return _similar(pairs.distinct(), texts, width, percent)
 
 
-def _sharing(texts: DataFrame, order: int, width: int, percent: int, frequent: Broadcast, ranges: int) -> DataFrame:
+def _sharing(texts: DataFrame, order: int, width: int, percent: int, frequent: Broadcast, bits: int) -> DataFrame:
     """Pairs ``a, b`` from different families that share a token among the first under this order."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +173,7 @@ def _sharing(texts: DataFrame, order: int, width: int, percent: int, frequent: B
             for _, shingles in _sets(iter([batch]), width):
                 size = len(shingles)
                 sizes.append(size)
-                first.append(_ranked(shingles, order, frequent.value, ranges)[: size + 1 + -percent * size // 100].view(np.int64))
+                first.append(_ranked(shingles, order, frequent.value, bits)[: size + 1 + -percent * size // 100].view(np.int64))
             if not sizes:
                 continue
             counts = np.array([len(f) for f in first])
@@ -205,7 +205,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     without an id takes part only through texts equal to its own. An empty table gives no rows.
     """
     spark = docs.sparkSession
-    ranges = max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    bits = min(24, max(6, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length()))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
 
     profiles = _profiles(texts, width).checkpoint()
@@ -217,13 +217,13 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     families = components(links).toDF("doc_id", "family")
     members = texts.join(_if_few(families), "doc_id", "left").withColumn("family", F.coalesce("family", "doc_id"))
 
-    frequent = spark.sparkContext.broadcast(_frequent(texts, width, ranges))
+    frequent = spark.sparkContext.broadcast(_frequent(texts, width, bits))
     pairs = None
     for order in ORDERS:
         if pairs is not None:
             paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
             members = members.join(_if_few(paired), "doc_id", "left_semi")
-        found = _sharing(members, order, width, percent, frequent, ranges)
+        found = _sharing(members, order, width, percent, frequent, bits)
         pairs = (found if pairs is None else pairs.join(found, ["a", "b"], "left_semi")).checkpoint()
     groups = components(links.union(_similar(pairs, texts, width, percent)))
 
