@@ -21,8 +21,8 @@ TRAINING_DOCS = 20_000
 WORDS_PER_LANGUAGE = 20_000
 NGRAMS_PER_LANGUAGE = 20_000
 LONGEST_NGRAM = 5
-#: Scores of unknown words that are remembered at most, by each task.
-REMEMBERED = 200_000
+#: Unknown words whose scores a task remembers at most.
+REMEMBERED = 50_000
 UNDETERMINED = "und"
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -30,34 +30,43 @@ WORD = re.compile(r"[^\W\d_]+")
 
 @dataclass
 class LanguageModel:
+    """Rows of ``word_scores`` and ``ngram_scores`` hold a score for each language."""
+
     languages: list[str]
-    words: dict[str, np.ndarray]
-    ngrams: dict[str, np.ndarray]
-    seen: dict[str, np.ndarray] = field(default_factory=dict)
-
-    def word_score(self, word: str) -> np.ndarray:
-        """Log frequency of the word in each language, relative to the mean of them."""
-        score = self.words.get(word)
-        if score is None:
-            score = self.seen.get(word)
-        if score is None:
-            score = self.seen[word] = self._unknown(f" {word} ")
-            if len(self.seen) > REMEMBERED:
-                self.seen.clear()
-        return score
+    words: dict[str, int]
+    word_scores: np.ndarray
+    ngrams: dict[str, int]
+    ngram_scores: np.ndarray
+    unknown: dict[str, int] = field(default_factory=dict)
 
     def _unknown(self, word: str) -> np.ndarray:
+        """Mean score of the longest known n-grams."""
         for n in range(LONGEST_NGRAM, 0, -1):
-            known = [g for i in range(len(word) - n + 1) if (g := self.ngrams.get(word[i : i + n])) is not None]
+            known = [row for i in range(len(word) - n + 1) if (row := self.ngrams.get(word[i : i + n])) is not None]
             if known:
-                return np.mean(known, axis=0)
+                return self.ngram_scores[known].mean(axis=0)
         return np.zeros(len(self.languages))
 
+    def _total(self, words: list[str]) -> np.ndarray:
+        """Sum of the words' scores; unknown words are remembered in spare rows of the table."""
+        if len(self.unknown) + len(words) > REMEMBERED:
+            self.unknown.clear()
+        rows = []
+        for word in words:
+            row = self.words.get(word)
+            if row is None:
+                row = self.unknown.get(word)
+            if row is None:
+                row = self.unknown[word] = len(self.words) + len(self.unknown)
+                self.word_scores[row] = self._unknown(f" {word} ")
+            rows.append(row)
+        return self.word_scores[rows].sum(axis=0, dtype=float)
+
     def predict(self, text: str) -> tuple[str, float]:
-        words = WORD.findall(text.lower())
         if not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
-        total = np.sum([self.word_score(w) for w in words], axis=0)
+        words = WORD.findall(text.lower())
+        total = sum(self._total(words[i : i + REMEMBERED]) for i in range(0, len(words), REMEMBERED))
         best = int(np.argmax(total))
         return self.languages[best], float(1 / np.exp(np.minimum(total - total[best], 0)).sum())
 
@@ -70,11 +79,13 @@ def _most_frequent(rows: DataFrame, key: str, limit: int) -> DataFrame:
     return counts.withColumn("_rank", rank).filter(F.col("_rank") <= limit).drop("_rank")
 
 
-def _scores(counts: DataFrame, languages: list[str]) -> dict[str, np.ndarray]:
-    """Log frequency of each key in each language, relative to their mean."""
+def _scores(counts: DataFrame, languages: list[str], spare: int = 0) -> tuple[dict[str, int], np.ndarray]:
+    """The row of each key, and rows of its log frequency in each language, relative to their mean."""
     table = counts.toPandas().pivot(columns="lang", index=counts.columns[1], values="n").reindex(columns=languages).fillna(0)
     logs = np.log((table + 0.5) / (table.sum() + 0.5 * len(table))).to_numpy()
-    return dict(zip(table.index, logs - logs.mean(axis=1, keepdims=True), strict=True))
+    scores = np.zeros((len(table) + spare, len(languages)), np.float32)
+    scores[: len(table)] = logs - logs.mean(axis=1, keepdims=True)
+    return {key: row for row, key in enumerate(table.index)}, scores
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", limit: int = TRAINING_DOCS) -> LanguageModel:
@@ -91,7 +102,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", l
     ngrams = _most_frequent(words.select("lang", "n", F.explode(grams).alias("ngram")), "ngram", NGRAMS_PER_LANGUAGE)
 
     languages = sorted(r["lang"] for r in words.select("lang").distinct().collect())
-    return LanguageModel(languages, _scores(words, languages), _scores(ngrams, languages))
+    return LanguageModel(languages, *_scores(words, languages, REMEMBERED), *_scores(ngrams, languages))
 
 
 def language(text: Column, model: LanguageModel) -> Column:

@@ -41,15 +41,22 @@ FREQUENT_SHINGLES = 2_000_000
 #: Ids or tokens that are broadcast at most, to pick rows without a shuffle of all others.
 BROADCAST_KEYS = 2_000_000
 #: Shingles counted together by one task before it passes them on.
-COUNTED_TOGETHER = 4_000_000
+COUNTED_TOGETHER = 1_000_000
+#: Documents that a Python worker handles at a time.
+DOCS_TOGETHER = 500
 
 LOW = np.uint64(0xFFFFFFFF)
 
 
-def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int | None, np.ndarray]]:
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for doc_id, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
-            yield doc_id.as_py(), shingle_set(text.as_py(), width)
+        for start in range(0, len(batch), DOCS_TOGETHER):
+            yield batch.slice(start, DOCS_TOGETHER)
+
+
+def _sets(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
+    for text in batch.column("text"):
+        yield shingle_set(text.as_py(), width)
 
 
 def _count_keys(shingles: np.ndarray, bits: int) -> np.ndarray:
@@ -63,17 +70,19 @@ def _frequent(texts: DataFrame, width: int, bits: int) -> np.ndarray:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def packed(sets: list[np.ndarray]) -> pa.RecordBatch:
             keys = np.sort(_count_keys(np.concatenate(sets), bits))
-            found, starts = np.unique(keys >> np.uint64(32), return_index=True)
-            parts = np.split((keys & LOW).astype(np.uint32), starts[1:])
-            return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array([p.tobytes() for p in parts], pa.binary())], ["range", "keys"])
+            ranges = np.arange(2**bits)
+            ends = np.searchsorted(keys, (ranges[1:] << 32).astype(np.uint64))
+            parts = [part.tobytes() for part in np.split((keys & LOW).astype(np.uint32), ends)]
+            return pa.RecordBatch.from_arrays([pa.array(ranges.astype(np.int32)), pa.array(parts, pa.binary())], ["range", "keys"])
 
         waiting, size = [], 0
-        for _, shingles in _sets(batches, width):
-            waiting.append(shingles)
-            size += len(shingles)
-            if size >= COUNTED_TOGETHER:
-                yield packed(waiting)
-                waiting, size = [], 0
+        for batch in _slices(batches):
+            for shingles in _sets(batch, width):
+                waiting.append(shingles)
+                size += len(shingles)
+                if size >= COUNTED_TOGETHER:
+                    yield packed(waiting)
+                    waiting, size = [], 0
         if size:
             yield packed(waiting)
 
@@ -128,7 +137,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = lru_cache(16)(lambda text: shingle_set(text, width))
-        for batch in batches:
+        for batch in _slices(batches):
             keep = []
             for a, b in zip(batch.column("text_a"), batch.column("text_b"), strict=True):
                 one, two = known(a.as_py()), known(b.as_py())
@@ -143,9 +152,9 @@ def _profiles(texts: DataFrame, width: int) -> DataFrame:
     """``doc_id, n_shingles, digest, families``: the digest tells equal sets, the keys hint at similar ones."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             sizes, digests, keys = [], [], []
-            for _, shingles in _sets(iter([batch]), width):
+            for shingles in _sets(batch, width):
                 sizes.append(len(shingles))
                 digests.append(xxh3_128_digest(shingles.tobytes()))
                 least = [[int(reordered(shingles, h).min()) for h in pair] for pair in FAMILY_HASHES] if len(shingles) else []
@@ -168,14 +177,12 @@ def _sharing(texts: DataFrame, order: int, width: int, percent: int, frequent: B
     """Pairs ``a, b`` from different families that share a token among the first under this order."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             first, sizes = [], []
-            for _, shingles in _sets(iter([batch]), width):
+            for shingles in _sets(batch, width):
                 size = len(shingles)
                 sizes.append(size)
                 first.append(_ranked(shingles, order, frequent.value, bits)[: size + 1 + -percent * size // 100].view(np.int64))
-            if not sizes:
-                continue
             counts = np.array([len(f) for f in first])
             columns = [pa.array(np.concatenate(first))]
             columns += [pa.array(np.repeat(batch.column(c).to_numpy(zero_copy_only=False), counts)) for c in ("doc_id", "family")]
