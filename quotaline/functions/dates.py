@@ -89,10 +89,6 @@ class ReportDates:
             prior_cutoff=shift_months(cutoff, -12),
         )
 
-    @property
-    def current_period(self) -> tuple[dt.date, dt.date]:
-        return self.month, self.cutoff
-
     @property
     def prior_period(self) -> tuple[dt.date, dt.date]:
         return self.prior_month, self.prior_cutoff

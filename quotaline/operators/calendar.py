@@ -15,11 +15,6 @@ from pyspark.sql import functions as F
 from quotaline.functions.dates import ReportDates
 
 
-def holidays_from_dates(spark: SparkSession, days: list[dt.date], name: str = "holiday") -> DataFrame:
-    """A holiday table (declared holiday schema) from a list of dates kept in a job's settings."""
-    return spark.createDataFrame([(d, name) for d in days], "day date, name string")
-
-
 def _days(spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame:
     return spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
 

@@ -17,8 +17,6 @@ from quotaline.config import DEFAULT_RULES, ReportRules
 from quotaline.functions.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from quotaline.functions.text import code, cut, dotted_day, strip_whitespace, without_commas
 
-FEED_COLUMNS = ("order_id", "ref_code", "status", "event_day")
-
 
 def feed_rows(events: DataFrame, rules: ReportRules = DEFAULT_RULES, keep: tuple[str, ...] = ()) -> DataFrame:
     """Feed columns of qualifying event rows (not yet de-duplicated), then any ``keep`` columns."""
@@ -40,8 +38,10 @@ def routed(
     numbers (combined map-side before any shuffle); no join emits one row per routing row.
     When the events fit the broadcast limit, the routing table streams past their order
     numbers once and only the matching numbers are shuffled; otherwise the events are
-    semi-joined to all distinct routed numbers.
+    semi-joined to all distinct routed numbers. The events are checkpointed first, so that the
+    event log is read once.
     """
+    events = events.checkpoint()
     ids = events.select("order_id")
     small = broadcast_if_small(ids, broadcast_rows)
     route_ids = routes.select("order_id")
@@ -54,7 +54,8 @@ def routed(
 
 
 def release_events(events: DataFrame, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
-    return events.where(code("stage") == rules.release_stage)
+    """Events at the release stage; the prefix test reaches the scan, which the trimmed code cannot."""
+    return events.where(F.col("stage").startswith(rules.release_stage) & (code("stage") == rules.release_stage))
 
 
 def order_event_feed(

@@ -33,7 +33,6 @@ INVOICE_LINE_COLUMNS = (
 )
 # Type of summed money columns.
 TOTAL_MONEY = "decimal(38,2)"
-GROUP_KEYS = ("branch_id", "invoice_id", "fiscal_code", "customer_id", "day", "book_value", "pis", "icms", "cofins")
 
 
 def _sale_codes(fiscal_codes: DataFrame, rules: ReportRules) -> DataFrame:

@@ -29,7 +29,7 @@ from quotaline.config import (
 )
 from quotaline.functions.dates import ReportDates
 from quotaline.functions.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
-from quotaline.functions.numbers import cents
+from quotaline.functions.numbers import bround3, cents, ratio
 from quotaline.functions.text import code
 
 # A named, closed date range: (label, first day, last day).
@@ -53,40 +53,46 @@ def _period_of(col: Column, periods: Sequence[Period]) -> Column:
     return expr
 
 
-def eligible_orders(
+def qualifying_orders(
     orders: DataFrame,
     sectors: DataFrame,
     periods: Sequence[Period] | None,
     rules: ReportRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Orders that count as sales, one row per order and basis whose date lies in a period.
+    """Orders that count as sales on either date, with their sector and both dates (``EMISSAO``, ``BAIXA``).
 
     ``sectors`` maps (customer_id, address_id) to a sector (billing or customer sectors).
-    With ``periods=None`` every non-null basis date counts and ``period`` is null.
     The date filter is written on the raw date columns so that it reaches the Parquet scan.
     """
     ok = (code("status") != rules.cancelled_status) & code("finance_flag").isin(*rules.finance_flags)
     if periods:
         ok = ok & (_in_periods(F.col("issued_on"), periods) | _in_periods(F.col("settled_on"), periods))
-    dated = (
-        orders.where(ok)
-        .select(
-            "order_id",
-            "customer_id",
-            "address_id",
-            F.col("issued_on").alias(ISSUED),
-            F.col("settled_on").alias(SETTLED),
-        )
-        .join(sectors, ["customer_id", "address_id"])
-        .unpivot(["order_id", "sector"], [ISSUED, SETTLED], "basis", "day")
+    dated = orders.where(ok).select(
+        "order_id", "customer_id", "address_id", F.col("issued_on").alias(ISSUED), F.col("settled_on").alias(SETTLED)
     )
+    return dated.join(sectors, ["customer_id", "address_id"]).select("order_id", "sector", ISSUED, SETTLED)
+
+
+def _by_basis(dated: DataFrame, keep: Sequence[str], periods: Sequence[Period] | None) -> DataFrame:
+    """``keep, basis, day, period``: one row per basis whose date lies in a period.
+
+    With ``periods=None`` every non-null date counts and ``period`` is null.
+    """
+    rows = dated.unpivot(list(keep), [ISSUED, SETTLED], "basis", "day")
     if periods:
-        tagged = dated.withColumn("period", _period_of(F.col("day"), periods)).where(
-            F.col("period").isNotNull()
-        )
-    else:
-        tagged = dated.where(F.col("day").isNotNull()).withColumn("period", F.lit(None).cast("string"))
-    return tagged.select("order_id", "basis", "day", "sector", "period")
+        return rows.withColumn("period", _period_of(F.col("day"), periods)).where(F.col("period").isNotNull())
+    return rows.where(F.col("day").isNotNull()).withColumn("period", F.lit(None).cast("string"))
+
+
+def eligible_orders(
+    orders: DataFrame,
+    sectors: DataFrame,
+    periods: Sequence[Period] | None,
+    rules: ReportRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Orders that count as sales, one row per order and basis whose date lies in a period."""
+    rows = _by_basis(qualifying_orders(orders, sectors, periods, rules), ["order_id", "sector"], periods)
+    return rows.select("order_id", "basis", "day", "sector", "period")
 
 
 def sale_lines(lines: DataFrame, fiscal_codes: DataFrame, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
@@ -112,26 +118,23 @@ def sale_lines(lines: DataFrame, fiscal_codes: DataFrame, rules: ReportRules = D
 def daily_sales_by_period(
     lines: DataFrame,
     fiscal_codes: DataFrame,
-    eligible: DataFrame,
+    orders: DataFrame,
+    periods: Sequence[Period] | None,
     rules: ReportRules = DEFAULT_RULES,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Exact sales per (day, sector, basis, period) over the lines of eligible orders.
-
-    When the eligible orders fit the broadcast limit, the line table streams through a
-    broadcast hash join with no shuffle of its own. Otherwise lines are first summed per
-    order (partial aggregation before the exchange) and joined by a shuffle on order_id.
-    Either way a day's sum is null only when all its counted amounts are null.
+    """Exact sales per (day, sector, basis, period) over the lines of ``qualifying_orders``.
+
+    When the orders fit the broadcast limit, the line table streams through a broadcast hash
+    join with no shuffle of its own. Otherwise both sides are shuffled on order_id; with the
+    settings in ``quotaline.session``, Spark first drops the lines of other orders by a Bloom
+    filter of the qualifying ones, so lines of past years never travel. Lines are summed per
+    pair of dates before each sum is counted under both. A day's sum is null only when all its
+    counted amounts are null.
     """
-    sold = sale_lines(lines, fiscal_codes, rules)
-    orders = eligible.select("order_id", "basis", "day", "sector", "period")
-    small = broadcast_if_small(orders, broadcast_rows)
-    if small is not orders:
-        joined = sold.join(small, "order_id")
-    else:
-        per_order = sold.groupBy("order_id").agg(F.sum("amount").alias("amount"))
-        joined = per_order.join(orders, "order_id")
-    return joined.groupBy("day", "sector", "basis", "period").agg(F.sum("amount").alias("sales"))
+    sold = sale_lines(lines, fiscal_codes, rules).join(broadcast_if_small(orders, broadcast_rows), "order_id")
+    dated = sold.groupBy("sector", ISSUED, SETTLED).agg(F.sum("amount").alias("amount"))
+    return _by_basis(dated, ["sector", "amount"], periods).groupBy("day", "sector", "basis", "period").agg(F.sum("amount").alias("sales"))
 
 
 def daily_sales(by_period: DataFrame) -> DataFrame:
@@ -213,3 +216,39 @@ def monthly_sales_history(by_period: DataFrame) -> DataFrame:
     """Sales per month, sector and basis over every date, with GERAL rows per month and basis."""
     monthly = by_period.withColumn("month", F.trunc("day", "month"))
     return sector_rollup(monthly, ["month", "basis"]).select("month", "sector", "basis", "value")
+
+
+def sector_growth(by_period: DataFrame, dates: ReportDates) -> DataFrame:
+    """Sales of the month and of the same days last year side by side, with their ratio.
+
+    The ratio comes from the rounded values; it is null when either is missing or last year's is zero.
+    """
+    totals = sector_rollup(by_period, ["period", "basis"]).groupBy("sector", "basis").agg(
+        *[F.max(F.when(F.col("period") == p, F.col("value"))).alias(name) for p, name in ((CURRENT, "actual"), (PRIOR, "prior_year"))]
+    )
+    return totals.select(
+        F.lit(dates.month).alias("month"), "sector", "basis", "actual", "prior_year",
+        bround3(ratio(F.col("actual"), F.col("prior_year"))).alias("ratio"),
+    )
+
+
+def open_order_backlog(
+    orders: DataFrame, lines: DataFrame, fiscal_codes: DataFrame, sectors: DataFrame, cutoff: dt.date, rules: ReportRules = DEFAULT_RULES
+) -> DataFrame:
+    """Number and value of the orders issued up to ``cutoff`` and not settled by then, with GERAL rows.
+
+    Orders count by the rules of ``eligible_orders`` and only with a sale line. Lines are summed
+    per order first, so an order is one row when the months and sectors are rolled up.
+    """
+    unsettled = orders.where((F.col("issued_on") <= F.lit(cutoff)) & (F.col("settled_on").isNull() | (F.col("settled_on") > F.lit(cutoff))))
+    issued = qualifying_orders(unsettled, sectors, None, rules)
+    per_order = (
+        sale_lines(lines, fiscal_codes, rules)
+        .join(issued.select("order_id", "sector", F.trunc(ISSUED, "month").alias("month")), "order_id")
+        .groupBy("month", "sector", "order_id").agg(F.sum("amount").alias("sales"))
+    )
+    rolled = per_order.groupingSets([["month", "sector"], ["month"]], "month", "sector").agg(
+        F.count("*").alias("orders"), cents(F.sum("sales")).alias("value"), F.grouping("sector").alias("is_total")
+    )
+    sector = F.when(F.col("is_total") == 1, F.lit(TOTAL_LABEL)).otherwise(F.col("sector"))
+    return rolled.select("month", sector.alias("sector"), "orders", "value")

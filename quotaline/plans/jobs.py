@@ -66,8 +66,9 @@ def sales_by_period(
 ) -> DataFrame:
     """Daily sales of the current month to date and of the same days last year, tagged by period."""
     t = _tables(spark, root)
-    eligible = eligible_orders_job(spark, t, as_of, rules)
-    return sales.daily_sales_by_period(t.order_lines, t.fiscal_codes, eligible, rules)
+    periods = sales.report_periods(ReportDates.of(as_of))
+    orders = sales.qualifying_orders(t.order_headers, billing_sectors(t.addresses, t.zones, rules), periods, rules)
+    return sales.daily_sales_by_period(t.order_lines, t.fiscal_codes, orders, periods, rules)
 
 
 def daily_sales_job(
@@ -101,21 +102,39 @@ def ytd_sales_job(
     t = _tables(spark, root)
     sectors = customer_sectors(t.addresses, t.zones, t.customers, rules)
     periods = [("YTD", to_date(start), to_date(end))]
-    eligible = sales.eligible_orders(t.order_headers, sectors, periods, rules)
-    return sales.ytd_sales(sales.daily_sales_by_period(t.order_lines, t.fiscal_codes, eligible, rules))
+    orders = sales.qualifying_orders(t.order_headers, sectors, periods, rules)
+    return sales.ytd_sales(sales.daily_sales_by_period(t.order_lines, t.fiscal_codes, orders, periods, rules))
 
 
 def all_daily_sales(spark: SparkSession, root: str | SourceTables, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Daily sales per sector and basis over every date of the extract (period is null)."""
     t = _tables(spark, root)
-    eligible = sales.eligible_orders(t.order_headers, billing_sectors(t.addresses, t.zones, rules), None, rules)
-    return sales.daily_sales_by_period(t.order_lines, t.fiscal_codes, eligible, rules)
+    orders = sales.qualifying_orders(t.order_headers, billing_sectors(t.addresses, t.zones, rules), None, rules)
+    return sales.daily_sales_by_period(t.order_lines, t.fiscal_codes, orders, None, rules)
 
 
 def monthly_sales_history_job(spark: SparkSession, root: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     return sales.monthly_sales_history(all_daily_sales(spark, root, rules))
 
 
+def sector_growth_job(
+    spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, rules: ReportRules = DEFAULT_RULES
+) -> DataFrame:
+    """Month-to-date sales as a ratio to the same days last year, per sector and basis, GERAL included."""
+    return sales.sector_growth(sales_by_period(spark, root, as_of, rules), ReportDates.of(as_of))
+
+
+def open_order_backlog_job(
+    spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, rules: ReportRules = DEFAULT_RULES
+) -> DataFrame:
+    """Orders issued but not yet settled the day before ``as_of``, per month of issue and sector."""
+    t = _tables(spark, root)
+    cutoff = ReportDates.of(as_of).cutoff
+    return sales.open_order_backlog(
+        t.order_headers, t.order_lines, t.fiscal_codes, billing_sectors(t.addresses, t.zones, rules), cutoff, rules
+    )
+
+
 # --- targets and calendar ----------------------------------------------------------------
 
 

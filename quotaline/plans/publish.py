@@ -105,13 +105,13 @@ def _pending(spark: SparkSession, dest: str, runs: list[dt.date]) -> list[dt.dat
     return []
 
 
-def _stage(spark: SparkSession, df: DataFrame, name: str) -> tuple[DataFrame, str]:
-    """Write ``df`` to a new folder of the work folder and read it back (cuts the lineage).
+def _stage(spark: SparkSession, df: DataFrame, name: str, run: str) -> tuple[DataFrame, str]:
+    """Write ``df`` to a new folder of the work folder, one partition per run, and read it back.
 
     Returns the frame and the folder, which the caller removes once its runs are written.
     """
     path = fresh_dir(spark, name)
-    df.write.parquet(path)
+    df.repartition(run).write.partitionBy(run).parquet(path)
     return spark.read.schema(df.schema).parquet(path), path
 
 
@@ -123,7 +123,7 @@ def _backfill(
     publish_rows,
 ) -> None:
     """Stage the rows of all pending runs once, then upsert each run's rows in date order."""
-    staged, folder = _stage(spark, rows, "report-runs")
+    staged, folder = _stage(spark, rows, "report-runs", "as_of")
     # Runs that produced rows: at most one entry per run.
     busy = {r[0] for r in staged.select("as_of").distinct().collect()}
     for as_of in runs:
@@ -192,12 +192,12 @@ def feed_days(as_of: dt.date) -> list[str]:
 
 
 def publish_feed_rows(
-    spark: SparkSession, rows: DataFrame, dest: str, as_of: dt.date | None = None, distinct: bool = False
+    spark: SparkSession, rows: DataFrame, dest: str, as_of: dt.date | None = None, distinct: bool = False, collation: str | None = None
 ) -> str:
     """Insert feed rows into the feed table ``dest`` (partitioned by event day) if their key is new."""
     days = feed_days(as_of) if as_of is not None else None
     return merge.insert_if_new(
-        spark, dest, rows, FEED_KEYS, FEED_SCHEMA, partition_column="event_day", partition_values=days, distinct=distinct
+        spark, dest, rows, FEED_KEYS, FEED_SCHEMA, partition_column="event_day", partition_values=days, distinct=distinct, collation=collation
     )
 
 
@@ -247,7 +247,7 @@ def event_feed_backfill(
         span = [feed_days(start + dt.timedelta(days=i))[1] for i in range((pending[-1] - start).days + 1)]
         window = merge.without_keys(window, stored.where(F.col("event_day").isin(span)), FEED_KEYS, FEED_SCHEMA)
     planned, staged = _stage(
-        spark, window.withColumn("run_day", F.greatest(F.col("event_on"), F.lit(pending[0]))), "feed-backfill-plan"
+        spark, window.withColumn("run_day", F.greatest(F.col("event_on"), F.lit(pending[0]))), "feed-backfill-plan", "run_day"
     )
     # Runs that add rows: at most one entry per day of the range.
     busy = {r[0] for r in planned.select("run_day").distinct().collect()}

@@ -184,9 +184,14 @@ FROM wide WHERE sector <> 'GERAL' AND has_target AND sector NOT IN (SELECT secto
 UNION
 SELECT DISTINCT month, 'SETOR', sector, 'target is null'
 FROM wide WHERE sector <> 'GERAL' AND has_target AND target IS NULL
+UNION
+SELECT DISTINCT month, 'SETOR', sector, 'target is zero'
+FROM wide WHERE sector <> 'GERAL' AND has_target AND target = 0
+UNION ALL
+SELECT month, 'FILIAL', branch, 'revenue without target' FROM b_bwide WHERE has_actual AND NOT has_target
+UNION ALL
+SELECT month, 'FILIAL', branch, 'target without revenue' FROM b_bwide WHERE has_target AND NOT has_actual
+UNION ALL
+SELECT month, 'FILIAL', branch, 'target is null' FROM b_bwide WHERE has_target AND target IS NULL
 UNION ALL
-SELECT month, 'FILIAL', branch,
-       CASE WHEN has_actual AND NOT has_target THEN 'revenue without target'
-            WHEN has_target AND NOT has_actual THEN 'target without revenue'
-            ELSE 'target is null' END
-FROM b_bwide WHERE has_actual <> has_target OR (has_target AND target IS NULL)
+SELECT month, 'FILIAL', branch, 'target is zero' FROM b_bwide WHERE has_target AND target = 0

@@ -13,11 +13,14 @@ from pyspark.sql import SparkSession
 
 # Settings the reports are tuned for: adaptive execution re-plans joins and partition
 # counts at run time and splits skewed join partitions (a single customer or fiscal code
-# can hold a large share of all rows).
+# can hold a large share of all rows). The Bloom filter limits let joins drop fact rows before
+# their shuffle also where the other side is large, up to a month of orders or invoices.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1g",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1t",
     "spark.sql.session.timeZone": "UTC",
 }
 

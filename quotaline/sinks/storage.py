@@ -77,10 +77,6 @@ def write_dir(df: DataFrame, target: str) -> None:
     df.write.mode("errorifexists").parquet(target)
 
 
-def snapshot_exists(spark: SparkSession, path: str) -> bool:
-    return bool(committed(spark, path, SNAPSHOT))
-
-
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """The newest committed version of a snapshot table, or None when there is none."""
     versions = committed(spark, path, SNAPSHOT)
@@ -90,9 +86,13 @@ def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 
 def append_table_exists(spark: SparkSession, path: str) -> bool:
-    """True once the first write of an append table has been committed."""
-    fs, root, jvm = filesystem(spark, path)
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(root, "_SUCCESS")))
+    """True once an append table holds any file that readers see.
+
+    No marker is asked for: a first write that stopped half-way has stored rows too, and the
+    next insert must be compared with them.
+    """
+    fs, root, _ = filesystem(spark, path)
+    return fs.exists(root) and any(status.getPath().getName()[0] not in "_." for status in fs.listStatus(root))
 
 
 def read_appends(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:

@@ -1,12 +1,14 @@
 """Typed loading of the raw extracts.
 
 ``SourceTables`` reads each table of an extract folder (``<root>/<name>.parquet``) with its
-declared schema. Before the first read of a table it compares the file's own schema with
-the declaration and raises ``SchemaDriftError`` on any difference in column names or types.
+declared schema. Before the first read of a table it compares the schema of each of its files
+with the declaration and raises ``SchemaDriftError`` on any difference in column names or types.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,28 +28,42 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Files already checked in this process, by path and modification time: a file that is
+# Files already checked in this process, with the schema they were compared with. A file that is
 # rewritten gets a new time and is checked again.
-_VERIFIED: dict[tuple[str, int, str], bool] = {}
+_VERIFIED: set[tuple[str, int, int, str]] = set()
+# Files whose footers are read at the same time, each by a Spark task.
+FOOTERS_AT_ONCE = 16
 
 
-def _modified(spark: SparkSession, path: str) -> int:
+def _files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and modification time of each file of a table; hidden files are no part of it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getFileStatus(hpath).getModificationTime())
+    found, folders = [], [hpath]
+    while folders:
+        for status in fs.listStatus(folders.pop()):
+            name = status.getPath()
+            if status.isDirectory():
+                folders.append(name)
+            elif name.getName()[0] not in "_." or name == hpath:
+                found.append((name.toString(), status.getLen(), status.getModificationTime()))
+    return found
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read ``path`` with ``schema`` after checking that the stored schema matches it."""
-    key = (path, _modified(spark, path), schema.json())
-    if key not in _VERIFIED:
-        stored = spark.read.format(fmt).load(path).schema
+    """Read ``path`` with ``schema`` after checking that each of its files has exactly that schema."""
+    declared = schema.json()
+    new = [key for file in _files(spark, path) if (key := (*file, declared)) not in _VERIFIED]
+
+    def check(key: tuple[str, int, int, str]) -> None:
+        stored = spark.read.format(fmt).load(key[0]).schema
         if _shape(stored) != _shape(schema):
-            raise SchemaDriftError(
-                f"{path}: stored columns {_shape(stored)} differ from declared {_shape(schema)}"
-            )
-        _VERIFIED[key] = True
+            raise SchemaDriftError(f"{key[0]}: stored columns {_shape(stored)} differ from declared {_shape(schema)}")
+        _VERIFIED.add(key)
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        list(pool.map(check, new))
     return spark.read.format(fmt).schema(schema).load(path)
 
 

@@ -147,4 +147,29 @@ def test_target_sheet_gaps(spark):
         ("SETOR", "NOWHERE", "target without sector"),
         ("FILIAL", "MATRIZ", "target without revenue"),
         ("FILIAL", "CHAPECO", "target without revenue"),
+        ("FILIAL", "CHAPECO", "target is null"),
     }
+
+
+def test_sector_growth_puts_both_years_side_by_side(spark):
+    folder = _folder(spark, fixtures.sales_tables())
+    now = {(r.sector, r.basis): r.value for r in jobs.mtd_sales_job(spark, folder, AS_OF).collect()}
+    then = {(r.sector, r.basis): r.value for r in jobs.prior_year_mtd_sales_job(spark, folder, AS_OF).collect()}
+    growth = jobs.sector_growth_job(spark, folder, AS_OF).collect()
+    assert {(r.sector, r.basis) for r in growth} == now.keys() | then.keys()
+    for r in growth:
+        key = (r.sector, r.basis)
+        assert (r.actual, r.prior_year) == (now.get(key), then.get(key))
+        both = r.actual is not None and r.prior_year
+        assert r.ratio == (round(float(r.actual) / float(r.prior_year), 3) if both else None)
+
+
+def test_open_order_backlog(spark):
+    """Order 90 is settled after the cutoff, 91 before it, 92 not at all and holds no sale."""
+    tables = fixtures.sales_tables()
+    day = dt.date(2022, 5, 3)
+    tables["order_headers"] = [(90, 1, 1, day, dt.date(2023, 1, 1), "F", "S"), (91, 1, 1, day, day, "F", "S"), (92, 1, 1, day, None, "A", "S")]
+    line = next(r for r in tables["order_lines"] if r[2].strip() == "A")
+    tables["order_lines"] = [(i, 1, line[2], fixtures.D("2.5"), fixtures.D("2")) for i in (90, 90, 91)]
+    rows = {(r.sector, r.orders, str(r.value)) for r in jobs.open_order_backlog_job(spark, _folder(spark, tables), dt.date(2022, 6, 1)).collect()}
+    assert len(rows) == 2 and {r[1:] for r in rows} == {(1, "10.00")} and "GERAL" in {r[0] for r in rows}
