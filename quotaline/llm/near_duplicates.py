@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,8 @@ from quotaline.llm.shingles import reordered, shingle_set
 
 #: Token orders that a pair must pass.
 ORDERS = (1, 2)
-#: Pairs of hashes that link families before the join.
-FAMILY_HASHES = ((3, 4), (5, 6), (7, 8), (9, 10))
+#: Hashes that link families before the join: texts meet if their least shingle is the same under two of them.
+FAMILY_HASHES = (3, 4, 5, 6, 7, 8)
 #: A shingle used by more sets is frequent, unless more than FREQUENT_SHINGLES are; then the limit doubles.
 FREQUENT_USES = 8
 #: Frequent shingles that are broadcast at most; each takes eight bytes.
@@ -157,8 +158,8 @@ def _profiles(texts: DataFrame, width: int) -> DataFrame:
             for shingles in _sets(batch, width):
                 sizes.append(len(shingles))
                 digests.append(xxh3_128_digest(shingles.tobytes()))
-                least = [[int(reordered(shingles, h).min()) for h in pair] for pair in FAMILY_HASHES] if len(shingles) else []
-                keys.append([(31 * one + two) % 2**63 for one, two in least])
+                least = [int(reordered(shingles, h).min()) for h in FAMILY_HASHES] if len(shingles) else []
+                keys.append([(31 * one + two) % 2**63 for one, two in combinations(least, 2)])
             columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "families"])
 
@@ -232,9 +233,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             members = members.join(_if_few(paired), "doc_id", "left_semi")
         found = _sharing(members, order, width, percent, frequent, bits)
         pairs = (found if pairs is None else pairs.join(found, ["a", "b"], "left_semi")).checkpoint()
-    groups = components(links.union(_similar(pairs, texts, width, percent)))
-
-    heads_of = profiles.join(classes, "digest", "left")
-    return heads_of.join(groups, F.col("head") == F.col("node"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", F.when(F.col("n_shingles") > 0, F.col("head")), "doc_id").alias("component_id")
-    )
+    # Many documents of two families may be linked; one link between the families says as much.
+    linked = _similar(pairs, texts, width, percent)
+    for side in "ab":
+        linked = linked.join(families.toDF(side, "family"), side, "left").withColumn(side, F.coalesce("family", side)).drop("family")
+    groups = components(linked.distinct()).toDF("family", "component")
+
+    labels = classes.join(families.withColumnRenamed("doc_id", "head"), "head", "left").withColumn("family", F.coalesce("family", "head"))
+    labels = labels.join(groups, "family", "left").select("digest", F.coalesce("component", "family").alias("component"))
+    return profiles.join(labels, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
