@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 16
 CYCLE_SLOTS = 1000
 #: Rows numbered by one window partition; large sources are spread over many.
-NUMBERED_TOGETHER = 50_000
+NUMBERED_TOGETHER = 2_000
 
 
 def slots_per_cycle(weights: Mapping[str | None, float], cycle: int = CYCLE_SLOTS) -> dict[str | None, int]:
