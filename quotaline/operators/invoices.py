@@ -55,7 +55,9 @@ def postable_invoice_lines(
     A line counts when it joins its invoice on branch and number (numbers recur across
     branches), the invoice is normal, the fiscal code is a sale and the line is postable:
     line flag ``N``, or ``S`` with a non-null invoice finance flag. ``period`` limits the
-    invoice issue dates; the invoice side is broadcast when its checked size allows.
+    invoice issue dates; the invoice side is broadcast when its checked size allows. Beyond
+    that, with the settings in ``quotaline.session``, Spark drops the lines of other invoices by
+    a Bloom filter before their shuffle.
     """
     head = invoices.where(code("status") == rules.normal_invoice)
     body = lines

@@ -36,9 +36,13 @@ from quotaline.functions.text import code
 Period = tuple[str, dt.date, dt.date]
 
 
-def report_periods(dates: ReportDates) -> list[Period]:
-    """This month to the cutoff, and the same calendar days a year earlier."""
-    return [(CURRENT, dates.month, dates.cutoff), (PRIOR, dates.prior_month, dates.prior_cutoff)]
+def report_periods(dates: ReportDates, last: ReportDates | None = None) -> list[Period]:
+    """This month to the cutoff, and the same calendar days a year earlier.
+
+    With ``last``, the periods reach to that later run's cutoffs and so cover all runs between.
+    """
+    last = last or dates
+    return [(CURRENT, dates.month, last.cutoff), (PRIOR, dates.prior_month, last.prior_cutoff)]
 
 
 def _in_periods(col: Column, periods: Sequence[Period]) -> Column:

@@ -62,11 +62,18 @@ def eligible_orders_job(
 
 
 def sales_by_period(
-    spark: SparkSession, root: str | SourceTables, as_of: dt.date = DEFAULT_AS_OF, rules: ReportRules = DEFAULT_RULES
+    spark: SparkSession,
+    root: str | SourceTables,
+    as_of: dt.date = DEFAULT_AS_OF,
+    rules: ReportRules = DEFAULT_RULES,
+    last_run: dt.date | None = None,
 ) -> DataFrame:
-    """Daily sales of the current month to date and of the same days last year, tagged by period."""
+    """Daily sales of the current month to date and of the same days last year, tagged by period.
+
+    With ``last_run``, the days of all runs from ``as_of`` to it.
+    """
     t = _tables(spark, root)
-    periods = sales.report_periods(ReportDates.of(as_of))
+    periods = sales.report_periods(ReportDates.of(as_of), ReportDates.of(last_run or as_of))
     orders = sales.qualifying_orders(t.order_headers, billing_sectors(t.addresses, t.zones, rules), periods, rules)
     return sales.daily_sales_by_period(t.order_lines, t.fiscal_codes, orders, periods, rules)
 
@@ -252,8 +259,10 @@ def postable_invoice_lines_job(spark: SparkSession, root: str, rules: ReportRule
     return invoices.postable_invoice_lines(t.invoices, t.invoice_lines, t.fiscal_codes, rules)
 
 
-def _month_groups(t: SourceTables, dates: ReportDates | None, rules: ReportRules) -> DataFrame:
-    period = (dates.month, dates.cutoff) if dates is not None else None
+def _month_groups(
+    t: SourceTables, dates: ReportDates | None, rules: ReportRules, last: ReportDates | None = None
+) -> DataFrame:
+    period = (dates.month, (last or dates).cutoff) if dates is not None else None
     lines = invoices.postable_invoice_lines(
         t.invoices, t.invoice_lines, t.fiscal_codes, rules, period, rules.excluded_branches
     )
@@ -267,9 +276,15 @@ def invoice_group_amounts_job(
 
 
 def invoice_net_revenue_job(
-    spark: SparkSession, root: str | SourceTables, as_of: dt.date = DEFAULT_AS_OF, rules: ReportRules = DEFAULT_RULES
+    spark: SparkSession,
+    root: str | SourceTables,
+    as_of: dt.date = DEFAULT_AS_OF,
+    rules: ReportRules = DEFAULT_RULES,
+    last_run: dt.date | None = None,
 ) -> DataFrame:
-    return invoices.invoice_net_revenue(_month_groups(_tables(spark, root), ReportDates.of(as_of), rules))
+    """Net revenue per day and branch, month to date; with ``last_run``, the days of all runs up to it."""
+    last = ReportDates.of(last_run or as_of)
+    return invoices.invoice_net_revenue(_month_groups(_tables(spark, root), ReportDates.of(as_of), rules, last))
 
 
 def all_invoice_net_revenue(spark: SparkSession, root: str | SourceTables, rules: ReportRules = DEFAULT_RULES) -> DataFrame:

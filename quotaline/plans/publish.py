@@ -145,14 +145,14 @@ def sector_scorecard_history(
 
     Each run reports the month before its run date and is upserted on its own; a stopped
     back-fill resumes at the first run not yet recorded. The reports of all pending runs are
-    computed in one plan (daily sales over the whole extract, one pass over the order lines)
+    computed in one plan (daily sales of the days they need, one pass over the order lines)
     and staged; each run then upserts its own rows.
     """
     dest = _dest(spark, dest, "sector-history")
     tables = SourceTables(spark, root)
     pending = _pending(spark, dest, month_starts(to_date(first_run), to_date(last_run)))
     if pending:
-        daily = jobs.all_daily_sales(spark, tables, rules).drop("period")
+        daily = jobs.sales_by_period(spark, tables, pending[0], rules, pending[-1])
         wide = scorecards.sector_kpi_wide(daily, tables.targets, tables.holidays, runs_frame(spark, pending), rules)
         _backfill(spark, dest, pending, scorecards.sector_scorecard_rows(wide), publish_sector_rows)
     return read_sector_table(spark, dest)
@@ -171,7 +171,7 @@ def branch_scorecard_history(
     tables = SourceTables(spark, root)
     pending = _pending(spark, dest, month_starts(to_date(first_run), to_date(last_run)))
     if pending:
-        daily_net = jobs.all_invoice_net_revenue(spark, tables, rules)
+        daily_net = jobs.invoice_net_revenue_job(spark, tables, pending[0], rules, pending[-1])
         wide = scorecards.branch_kpi_wide(daily_net, tables.targets, tables.holidays, runs_frame(spark, pending), rules)
         _backfill(spark, dest, pending, scorecards.branch_scorecard_rows(wide), publish_branch_rows)
     return read_branch_table(spark, dest)
