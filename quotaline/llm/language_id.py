@@ -9,8 +9,10 @@ each language go into the model, whose size is therefore fixed.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import compress, repeat
 
 import numpy as np
 import pandas as pd
@@ -21,8 +23,9 @@ TRAINING_DOCS = 20_000
 WORDS_PER_LANGUAGE = 20_000
 NGRAMS_PER_LANGUAGE = 20_000
 LONGEST_NGRAM = 5
-#: Unknown words whose scores a task remembers at most.
+#: Unknown words whose n-grams a task remembers at most, and the letters that such a word may have.
 REMEMBERED = 50_000
+REMEMBERED_LENGTH = 40
 UNDETERMINED = "und"
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -37,36 +40,36 @@ class LanguageModel:
     word_scores: np.ndarray
     ngrams: dict[str, int]
     ngram_scores: np.ndarray
-    unknown: dict[str, int] = field(default_factory=dict)
-
-    def _unknown(self, word: str) -> np.ndarray:
-        """Mean score of the longest known n-grams."""
-        for n in range(LONGEST_NGRAM, 0, -1):
-            known = [row for i in range(len(word) - n + 1) if (row := self.ngrams.get(word[i : i + n])) is not None]
-            if known:
-                return self.ngram_scores[known].mean(axis=0)
-        return np.zeros(len(self.languages))
-
-    def _total(self, words: list[str]) -> np.ndarray:
-        """Sum of the words' scores; unknown words are remembered in spare rows of the table."""
-        if len(self.unknown) + len(words) > REMEMBERED:
-            self.unknown.clear()
-        rows = []
-        for word in words:
-            row = self.words.get(word)
-            if row is None:
-                row = self.unknown.get(word)
-            if row is None:
-                row = self.unknown[word] = len(self.words) + len(self.unknown)
-                self.word_scores[row] = self._unknown(f" {word} ")
-            rows.append(row)
-        return self.word_scores[rows].sum(axis=0, dtype=float)
+    remembered: dict[str, list[int]] = field(default_factory=dict)
+
+    def _ngrams(self, word: str) -> list[int]:
+        """Rows of the longest known n-grams of an unknown word."""
+        known = self.remembered.get(word)
+        if known is None:
+            padded = f" {word} "
+            for n in range(min(LONGEST_NGRAM, len(padded)), 0, -1):
+                known = [row for i in range(len(padded) - n + 1) if (row := self.ngrams.get(padded[i : i + n])) is not None]
+                if known:
+                    break
+            if len(word) <= REMEMBERED_LENGTH:
+                if len(self.remembered) >= REMEMBERED:
+                    self.remembered.clear()
+                self.remembered[word] = known
+        return known
 
     def predict(self, text: str) -> tuple[str, float]:
         if not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
-        words = WORD.findall(text.lower())
-        total = sum(self._total(words[i : i + REMEMBERED]) for i in range(0, len(words), REMEMBERED))
+        counts = Counter(WORD.findall(text.lower()))
+        uses = np.fromiter(counts.values(), float, len(counts))
+        rows = np.fromiter(map(self.words.get, counts, repeat(-1)), int, len(counts))
+        known = rows >= 0
+        ngrams, shares = [], []
+        for word in compress(counts, ~known):
+            if found := self._ngrams(word):
+                ngrams += found
+                shares += [counts[word] / len(found)] * len(found)
+        total = uses[known] @ self.word_scores[rows[known]] + np.array(shares, float) @ self.ngram_scores[ngrams]
         best = int(np.argmax(total))
         return self.languages[best], float(1 / np.exp(np.minimum(total - total[best], 0)).sum())
 
@@ -79,20 +82,22 @@ def _most_frequent(rows: DataFrame, key: str, limit: int) -> DataFrame:
     return counts.withColumn("_rank", rank).filter(F.col("_rank") <= limit).drop("_rank")
 
 
-def _scores(counts: DataFrame, languages: list[str], spare: int = 0) -> tuple[dict[str, int], np.ndarray]:
+def _scores(counts: DataFrame, languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
     """The row of each key, and rows of its log frequency in each language, relative to their mean."""
     table = counts.toPandas().pivot(columns="lang", index=counts.columns[1], values="n").reindex(columns=languages).fillna(0)
     logs = np.log((table + 0.5) / (table.sum() + 0.5 * len(table))).to_numpy()
-    scores = np.zeros((len(table) + spare, len(languages)), np.float32)
-    scores[: len(table)] = logs - logs.mean(axis=1, keepdims=True)
-    return {key: row for row, key in enumerate(table.index)}, scores
+    scores = logs - logs.mean(axis=1, keepdims=True)
+    return {key: row for row, key in enumerate(table.index)}, scores.astype(np.float32)
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", limit: int = TRAINING_DOCS) -> LanguageModel:
-    """Learn from rows whose text and language are not null; about ``limit`` of them, chosen by a hash of the text."""
+    """Learn from rows whose text and language are not null.
+
+    About ``limit`` texts are taken, chosen by their hash; copies of a text count once, however many there are.
+    """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     share = min(1.0, limit / max(1, rows.count()))
-    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < round(share * 1_000_000))
+    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < round(share * 1_000_000)).distinct()
     words = _most_frequent(
         sample.select("lang", F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("word")).filter("word <> ''"), "word", WORDS_PER_LANGUAGE
     ).checkpoint()
@@ -102,7 +107,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", l
     ngrams = _most_frequent(words.select("lang", "n", F.explode(grams).alias("ngram")), "ngram", NGRAMS_PER_LANGUAGE)
 
     languages = sorted(r["lang"] for r in words.select("lang").distinct().collect())
-    return LanguageModel(languages, *_scores(words, languages, REMEMBERED), *_scores(ngrams, languages))
+    return LanguageModel(languages, *_scores(words, languages), *_scores(ngrams, languages))
 
 
 def language(text: Column, model: LanguageModel) -> Column:
