@@ -112,6 +112,24 @@ def test_licenses(spark, docs, empty):
     assert [(r.doc_id, r.license, r.start) for r in license_scan.license_notices(rows).collect()] == [(1, "CC-BY-SA-4.0", 42), (2, "MIT", 0)]
 
 
+def test_licenses_anywhere_in_a_line(spark):
+    """The notices stand in made-up texts."""
+    gpl = license_scan.NOTICES[7][1]
+    texts = [
+        "Copyright (c) 2019-2024 The Example Project Authors. Released under the MIT License.",
+        "Released under the MIT License\nand followed by a line that has nothing to do with it",
+        f"{PROSE * 9} Licensed under CC BY 4.0. {PROSE * 9} LICENSED UNDER THE TERMS OF THE MIT LICENSE {PROSE}",
+        gpl.replace("you can", "you may").replace(" under", "\n# under"),
+        gpl.replace("version 3", "version 2"),
+        gpl.replace("GNU General", "GNU Lesser General"),
+        "Licensed under other terms. See the MIT License.",
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = sorted((r.doc_id, r.start, r.license) for r in license_scan.license_notices(rows).collect())
+    assert [(i, name) for i, _, name in found] == [(0, "MIT"), (1, "MIT"), (2, "CC-BY-4.0"), (2, "MIT"), (3, "GPL-3.0-or-later")]
+    assert [start for _, start, _ in found] == [53, 0, texts[2].index("Licensed"), texts[2].index("LICENSED"), 0]
+
+
 def test_main_text():
     page = "<body><header>Top</header><div class='cookie-notice'>We bake</div><div id=content><h2>Title</h2><p>First &amp; long paragraph of text<br>here<p>No</div><aside>More</aside>"
     page += "<div class='comments'><p>I disagree with every single word of this</p></div><script>if (a < b) '<p>'</script><footer>End</footer>"
