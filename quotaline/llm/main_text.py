@@ -1,10 +1,13 @@
 """Extract the main text of web pages by the distribution of text over their lines.
 
-Markup is stripped first: each block element gives a line, elements that never hold the article
-(scripts, menus, forms, adverts, reader comments and the like) give none, and the edges of an
-article leave blank lines. Text lengths are then summed over a sliding window of lines. The main
-text starts where the sum surges and ends where it dives to zero, so short paragraphs next to
-long ones stay in.
+Markup is stripped first: each block element gives a line, and elements that never hold the article
+(scripts, menus, forms, adverts, reader comments and the like) give none. Where article elements
+mark the text, all of them are taken whole.
+
+On other pages, tags that only lay out the page leave gaps between stretches of lines. Text lengths
+without links are summed over a sliding window of lines. The main text starts at the first stretch
+where the sum surges and ends after the last, so menus before it and footers after it stay out.
+Short stretches in between stay in unless they are mostly links, and so does the title before it.
 """
 
 from __future__ import annotations
@@ -12,14 +15,17 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import groupby
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WINDOW_LINES = 3
-#: A stretch of text belongs to the article if its densest window has this share of the page's densest.
+#: The sum surges where it has this share of the page's highest, or so many characters.
 SURGE_SHARE = 0.2
+SURGE_CHARS = 86
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"<]*+"|'[^'<]*+'|[^>])*+)>""", re.S)
 LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -34,6 +40,8 @@ INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
     "mark", "q", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
+#: Elements that begin a line in a stretch of text; all others but the inline ones leave a gap.
+FLOW = {"blockquote", "br", "dd", "dl", "dt", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "li", "ol", "p", "pre", "ul"}
 ARTICLE = {"article", "main"}
 #: Words in a class, id or role that mark an element as no part of the article.
 APART_LABELS = {
@@ -54,25 +62,40 @@ def _is_apart(name: str, attributes: str, in_article: bool) -> bool:
     return not APART_LABELS.isdisjoint(words) or name not in INLINE and "header" in words and not in_article
 
 
-def _lines(html: str) -> tuple[list[str], list[str]]:
-    """Text lines of the whole page and of its articles; a blank line stands for an article's edge."""
-    page: list[str] = []
-    article: list[str] = []
+class Line(NamedTuple):
+    text: str
+    unlinked: int  # characters outside links
+    stretch: int
+    is_title: bool
+    in_article: bool
+
+
+def _lines(html: str) -> list[Line]:
+    """Text lines of the page."""
+    lines: list[Line] = []
     line: list[str] = []
+    unlinked = stretch = 0
+    in_link = is_title = False
     depth = 0  # of open articles
     at = 0
     apart, nested = "", 0  # the element that is being left out, and how often its name is open in it
 
     def end_line() -> None:
+        nonlocal unlinked, in_link
         if text := " ".join(unescape("".join(line)).split()):
-            page.append(text)
-            if depth:
-                article.append(text)
+            lines.append(Line(text, min(unlinked, len(text)), stretch, is_title, depth > 0))
         line.clear()
+        unlinked, in_link = 0, False
+
+    def add(text: str) -> None:
+        nonlocal unlinked
+        line.append(text)
+        if not in_link:
+            unlinked += len(text.strip())
 
     while tag := TAG.search(html, at):
         if not apart:
-            line.append(html[at : tag.start()])
+            add(html[at : tag.start()])
         at = tag.end()
         if tag[2] is None:
             continue
@@ -91,33 +114,50 @@ def _lines(html: str) -> tuple[list[str], list[str]]:
             end_line()
             apart, nested = name, 1
             continue
+        if name == "a":
+            in_link = not closing and "href" in tag[3].lower()
         if name not in INLINE:
             end_line()
+            stretch += name not in FLOW
+            is_title = name == "h1" and not closing
         if name in ARTICLE:
             depth = max(0, depth + (-1 if closing else 1))
-            page += [""] * WINDOW_LINES
-            if not depth:
-                article += [""] * WINDOW_LINES
     if not apart:
-        line.append(html[at:])
+        add(html[at:])
     end_line()
-    return page, article
+    return lines
+
+
+def _densest(lines: list[Line]) -> int:
+    """The highest sum over a window of the lines."""
+    return max(sum(line.unlinked for line in lines[i : i + WINDOW_LINES]) for i in range(len(lines)))
+
+
+def _between_surge_and_dive(lines: list[Line]) -> list[Line]:
+    stretches = [list(s) for _, s in groupby(lines, lambda line: line.stretch)]
+    sums = [_densest(s) for s in stretches]
+    surge = min(SURGE_CHARS, SURGE_SHARE * max(sums, default=0))
+    dense = [i for i, n in enumerate(sums) if n and n >= surge]
+    if not dense:
+        return []
+    titles = [i for i in range(dense[0]) if any(line.is_title and line.unlinked for line in stretches[i])]
+    first, last = max(titles, default=dense[0]), dense[-1]
+    kept = [
+        line for s in stretches[first : last + 1]
+        if 2 * sum(line.unlinked for line in s) >= sum(len(line.text) for line in s) for line in s
+    ]
+    while kept and not kept[0].unlinked:
+        kept.pop(0)
+    while kept and not kept[-1].unlinked:
+        kept.pop()
+    return kept
 
 
 def main_text(html: str) -> str:
     """The article of one page, its blocks joined by single spaces; empty if there is none."""
-    page, article = _lines(html)
-    lines = article if any(article) else page
-    sums = [sum(map(len, lines[i : i + WINDOW_LINES])) for i in range(len(lines))]
-    surge = SURGE_SHARE * max(sums, default=0)
-    kept: list[str] = []
-    start = 0
-    for i in range(len(lines) + 1):
-        if i == len(lines) or not sums[i]:  # a dive: only blank lines ahead
-            if max(sums[start:i], default=0) > 0 and max(sums[start:i]) >= surge:
-                kept += filter(None, lines[start:i])
-            start = i + 1
-    return " ".join(kept)
+    lines = _lines(html)
+    marked = [line for line in lines if line.in_article]
+    return " ".join(line.text for line in marked or _between_surge_and_dive(lines))
 
 
 def main_text_column(html: Column) -> Column:

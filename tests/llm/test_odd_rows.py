@@ -139,6 +139,20 @@ def test_main_text():
     assert len(main_text.main_text("<p>word " * 100_000)) == 499_999
 
 
+def test_main_text_without_article_element():
+    menu = "".join(f"<td><a href='/{i}'>Section number {i}</a></td>" for i in range(20))
+    text = f"<p>{PROSE}</p><p>Short.</p><p>{PROSE}</p>"
+    links = "<div><a href='/x'>Another story that you may like to read as well</a></div>"
+    for layout in ("<table><tr><td>{}</td></tr></table>", "<div>{}</div>"):
+        blocks = [f"<table><tr>{menu}</tr></table>", "<div>Monday</div>", "<div><h1>Title</h1></div>", "<div>By A. Writer</div>", text, links, "<div>A caption</div>", text, links, "<div>All rights reserved</div>"]
+        page = "<body>" + "".join(layout.format(b) for b in blocks)
+        assert main_text.main_text(page) == f"Title By A. Writer {PROSE} Short. {PROSE} A caption {PROSE} Short. {PROSE}"
+
+
+def test_main_text_keeps_all_articles():
+    assert main_text.main_text(f"<div>Top</div><article><p>{PROSE * 9}</article><div>Between</div><article><p>Brief</article>") == f"{PROSE * 9} Brief"
+
+
 def test_urls(spark):
     rules = (url_rules.site_rule("block", "example.org/a/b"), url_rules.site_rule("allow", "org/"), url_rules.word_rule("casino"))
     urls = [None, "", "no scheme", "http://EXAMPLE.org/a/bc?x", "http://x.example.org/a/", "http://notexample.org/casino", "http://a.com/Casino-1", "http://a.com/casinos", "http://org"]
