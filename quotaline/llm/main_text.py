@@ -1,8 +1,9 @@
 """Extract the main text of web pages by the distribution of text over their lines.
 
 Markup is stripped first: each block element gives a line, and elements that never hold the article
-(scripts, menus, forms, adverts, reader comments and the like) give none. Where article elements
-mark the text, all of them are taken whole.
+(scripts, menus and the like) give none. Forms and elements labelled as adverts, reader comments,
+sidebars and so on are left out too, unless they hold most of the text: then they wrap the page, and
+only the labelled elements in them go. Where article elements mark the text, all of them are taken whole.
 
 On other pages, tags that only lay out the page leave gaps between stretches of lines. Text lengths
 without links are summed over a sliding window of lines. The main text starts at the first stretch
@@ -13,6 +14,7 @@ Short stretches in between stay in unless they are mostly links, and so does the
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from itertools import groupby
@@ -33,7 +35,7 @@ LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 #: Elements whose content is no markup: it ends at the closing tag, whatever stands before.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp"}
 #: Elements that hold no article text.
-APART = {"head", "nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "svg", "template", "object", "video", "audio", "canvas"}
+APART = {"head", "nav", "footer", "aside", "menu", "dialog", "button", "select", "svg", "template", "object", "video", "audio", "canvas"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements inside a line of text.
 INLINE = {
@@ -51,15 +53,26 @@ APART_LABELS = {
     "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
 
+COMMENT_LABELS = {"comment", "comments", "disqus", "replies"}
+#: Words before a label that make it a trait of the element, as in "has-sidebar".
+TRAIT = re.compile(r"\b(?:has|no|with|without)[-_ ][\w-]*")
+#: A labelled element that holds more than this share of the text wraps it; comments may well be longer than what they are about.
+WRAPPER_SHARE = 0.5
+COMMENTED_SHARE = 0.8
 
-def _is_apart(name: str, attributes: str, in_article: bool) -> bool:
-    if name in APART or name == "header" and not in_article:
-        return True
-    if name in ARTICLE or name in ("html", "body") or not attributes:
-        words = [w for m in LABEL.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())]
-        return name == "article" and not {"comment", "comments", "related", "promo"}.isdisjoint(words)
-    words = (w for m in LABEL.finditer(attributes) for w in re.split(r"[^a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", m[1] or m[2] or m[3] or "").lower()))
-    return not APART_LABELS.isdisjoint(words) or name not in INLINE and "header" in words and not in_article
+
+def _wrapper_share(name: str, attributes: str, in_article: bool) -> float | None:
+    """The share of the text above which a labelled element stays in; None if it has no such label."""
+    if name in ("main", "html", "body"):
+        return None
+    labels = " ".join(m[1] or m[2] or m[3] or "" for m in LABEL.finditer(attributes))
+    words = set(re.split(r"[^a-z]+", TRAIT.sub("", re.sub("([a-z])([A-Z])", r"\1 \2", labels).lower()))) if labels else set()
+    if not COMMENT_LABELS.isdisjoint(words):
+        return COMMENTED_SHARE
+    if name == "article":
+        return None if words.isdisjoint(("related", "promo")) else WRAPPER_SHARE
+    apart = name == "form" or not APART_LABELS.isdisjoint(words) or name not in INLINE and "header" in words and not in_article
+    return WRAPPER_SHARE if apart else None
 
 
 class Line(NamedTuple):
@@ -68,10 +81,16 @@ class Line(NamedTuple):
     stretch: int
     is_title: bool
     in_article: bool
+    labelled: int  # the innermost labelled element around it, or -1
+
 
+class Labelled(NamedTuple):
+    around: int  # the next labelled element around it, or -1
+    wrapper_share: float
 
-def _lines(html: str) -> list[Line]:
-    """Text lines of the page."""
+
+def _lines(html: str) -> tuple[list[Line], list[Labelled]]:
+    """Text lines of the page, and its labelled elements from the outside in."""
     lines: list[Line] = []
     line: list[str] = []
     unlinked = stretch = 0
@@ -79,11 +98,27 @@ def _lines(html: str) -> list[Line]:
     depth = 0  # of open articles
     at = 0
     apart, nested = "", 0  # the element that is being left out, and how often its name is open in it
+    labelled: list[Labelled] = []
+    opened: Counter[str] = Counter()
+    inside: list[tuple[str, int, int]] = []  # name, how often it was open before, and place of the labelled elements that are open
+    places: dict[tuple[str, int], int] = {}
+
+    def close(name: str) -> bool:
+        """Whether the element was a labelled one; those left open in it end with it."""
+        opened[name] = max(0, opened[name] - 1)
+        start = places.get((name, opened[name]))
+        if start is None:
+            return False
+        end_line()
+        for other, level, _ in inside[start:]:
+            del places[other, level]
+        del inside[start:]
+        return True
 
     def end_line() -> None:
         nonlocal unlinked, in_link
         if text := " ".join(unescape("".join(line)).split()):
-            lines.append(Line(text, min(unlinked, len(text)), stretch, is_title, depth > 0))
+            lines.append(Line(text, min(unlinked, len(text)), stretch, is_title, depth > 0, inside[-1][2] if inside else -1))
         line.clear()
         unlinked, in_link = 0, False
 
@@ -110,7 +145,8 @@ def _lines(html: str) -> list[Line]:
                 if not nested:
                     apart = ""
             continue
-        if not closing and name not in VOID and not tag[3].endswith("/") and _is_apart(name, tag[3], depth > 0):
+        opens = not closing and name not in VOID and not tag[3].endswith("/")
+        if opens and (name in APART or name == "header" and not depth):
             end_line()
             apart, nested = name, 1
             continue
@@ -120,12 +156,41 @@ def _lines(html: str) -> list[Line]:
             end_line()
             stretch += name not in FLOW
             is_title = name == "h1" and not closing
-        if name in ARTICLE:
+            if opened["p"] and name not in VOID:  # any block ends a paragraph
+                close("p")
+                if name == "p" and closing:
+                    continue
+        was_labelled = closing and close(name)
+        share = _wrapper_share(name, tag[3], depth > 0) if opens else None
+        if share is not None:
+            end_line()
+            labelled.append(Labelled(inside[-1][2] if inside else -1, share))
+            places[name, opened[name]] = len(inside)
+            inside.append((name, opened[name], len(labelled) - 1))
+        opened[name] += opens
+        if name in ARTICLE and not was_labelled and share is None:
             depth = max(0, depth + (-1 if closing else 1))
     if not apart:
         add(html[at:])
     end_line()
-    return lines
+    return lines, labelled
+
+
+def _without_labelled(lines: list[Line], labelled: list[Labelled]) -> list[Line]:
+    """The lines outside labelled elements; those that hold most of the text, or of the articles if there are any, do not count."""
+    marked = [line for line in lines if line.in_article] or lines
+    held = [0] * len(labelled)
+    for line in marked:
+        if line.labelled >= 0:
+            held[line.labelled] += line.unlinked
+    for i in range(len(labelled) - 1, -1, -1):
+        if labelled[i].around >= 0:
+            held[labelled[i].around] += held[i]
+    total = sum(line.unlinked for line in marked)
+    left_out: list[bool] = []
+    for (around, share), n in zip(labelled, held):
+        left_out.append(around >= 0 and left_out[around] or n <= share * total)
+    return [line for line in lines if line.labelled < 0 or not left_out[line.labelled]]
 
 
 def _densest(lines: list[Line]) -> int:
@@ -155,7 +220,7 @@ def _between_surge_and_dive(lines: list[Line]) -> list[Line]:
 
 def main_text(html: str) -> str:
     """The article of one page, its blocks joined by single spaces; empty if there is none."""
-    lines = _lines(html)
+    lines = _without_labelled(*_lines(html))
     marked = [line for line in lines if line.in_article]
     return " ".join(line.text for line in marked or _between_surge_and_dive(lines))
 

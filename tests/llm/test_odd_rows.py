@@ -153,6 +153,16 @@ def test_main_text_keeps_all_articles():
     assert main_text.main_text(f"<div>Top</div><article><p>{PROSE * 9}</article><div>Between</div><article><p>Brief</article>") == f"{PROSE * 9} Brief"
 
 
+def test_main_text_in_labelled_wrappers():
+    inner = "<div class='sidebar'>Popular</div>{}<div class='comments'><article class='comment'>I disagree</article></div>"
+    for text in (f"<article><p>{PROSE}</p></article>", f"<div><p>{PROSE}</p></div>"):
+        for wrapper in ("div class='content has-sidebar'", "div class='site no-sidebar'", "form id='aspnetForm'", "div id='sidebar-left'"):
+            page = f"<body><nav>Menu</nav><{wrapper}>{inner.format(text)}</{wrapper.split()[0]}><div class='ad'>Buy</div>"
+            assert main_text.main_text(page) == PROSE
+    assert main_text.main_text(f"<article>{PROSE}</article><div class='has-sidebar'><article>Brief</article></div><div class='related'><article>Teaser</article></div>") == f"{PROSE} Brief"
+    assert main_text.main_text(f"<p class='notice'>Old page<p>{PROSE}<div class='comments'><p>{PROSE * 3}</div>") == PROSE
+
+
 def test_urls(spark):
     rules = (url_rules.site_rule("block", "example.org/a/b"), url_rules.site_rule("allow", "org/"), url_rules.word_rule("casino"))
     urls = [None, "", "no scheme", "http://EXAMPLE.org/a/bc?x", "http://x.example.org/a/", "http://notexample.org/casino", "http://a.com/Casino-1", "http://a.com/casinos", "http://org"]
