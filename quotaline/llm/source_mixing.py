@@ -6,52 +6,64 @@ run before slot ``ceil((k + 1) / w)`` (its deadline). Serving the released block
 earliest deadline in each slot meets all of them, so after any number of slots every source is
 less than one block away from its exact share.
 
-Weights are whole numbers of slots per cycle, so the schedule repeats: only one cycle is
-computed, and blocks look their slot up in it. Sources that run out leave their slots empty;
-readers skip those, and nothing is dropped or repeated.
+Releases and deadlines come from the exact weights, so no rounding adds up, however long the mix
+is. The driver works the schedule out, 40 bytes for each block, and blocks look their slot up in it.
+Sources that run out leave their slots empty; readers skip those, and nothing is dropped or repeated.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from array import array
+from collections.abc import Iterator, Mapping, Sequence
+from fractions import Fraction
+from math import lcm
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 16
-CYCLE_SLOTS = 1000
+#: Share of a source without a weight: less than a block in any mix of up to a thousand million blocks.
+LEAST_SHARE = 1e-9
 #: Rows numbered by one window partition; large sources are spread over many.
 NUMBERED_TOGETHER = 2_000
 
 
-def slots_per_cycle(weights: Mapping[str | None, float], cycle: int = CYCLE_SLOTS) -> dict[str | None, int]:
-    """Round the weights to whole slots of a cycle, by largest remainder, at least one for each source."""
-    cycle = max(cycle, 10 * len(weights))
-    total = sum(weights.values())
-    exact = {s: cycle * w / total for s, w in weights.items()}
-    slots = {s: max(1, int(x)) for s, x in exact.items()}
-    spare = cycle - sum(slots.values())
-    for s in sorted(exact, key=lambda s: (slots[s] - exact[s], s or ""))[: max(0, spare)]:
-        slots[s] += 1
-    return slots
-
-
-def cycle_schedule(slots: Mapping[str | None, int]) -> list[tuple[str | None, int, int, int, int]]:
-    """One cycle as rows ``(source, turn, slot, release, deadline)``, earliest deadline first."""
-    cycle = sum(slots.values())
-    waiting = [(0, i, s, 0) for i, s in enumerate(slots)]  # release, tie-break, source, turn
-    ready: list[tuple[int, int, str | None, int, int]] = []
-    rows = []
-    for slot in range(cycle):
+def whole_shares(weights: Sequence[float]) -> list[int]:
+    """Whole numbers in exactly the proportions of the weights as written: 0.3 is three tenths."""
+    least = LEAST_SHARE * sum(weights)
+    exact = [Fraction(str(float(max(w, least)))) for w in weights]
+    unit = lcm(*(x.denominator for x in exact))
+    return [int(x * unit) for x in exact]
+
+
+def schedule(shares: Sequence[int], blocks: Sequence[int]) -> Iterator[tuple[int, int, int, int, int]]:
+    """All blocks as ``(source, block, slot, release, deadline)``, by slot."""
+    total = sum(shares)
+    waiting = [(0, i, 0) for i, n in enumerate(blocks) if n]  # release, source, block
+    ready: list[tuple[int, int, int, int]] = []
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
-            release, i, s, turn = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(turn + 1) * cycle // slots[s]), i, s, turn, release))
-        deadline, i, s, turn, release = heapq.heappop(ready)
-        rows.append((s, turn, slot, release, deadline))
-        if turn + 1 < slots[s]:
-            heapq.heappush(waiting, ((turn + 1) * cycle // slots[s], i, s, turn + 1))
-    return rows
+            release, i, block = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(block + 1) * total // shares[i]), i, block, release))
+        deadline, i, block, release = heapq.heappop(ready)
+        yield i, block, slot, release, deadline
+        if block + 1 < blocks[i]:
+            heapq.heappush(waiting, ((block + 1) * total // shares[i], i, block + 1))
+        slot += 1
+
+
+def _schedule_table(shares: Sequence[int], blocks: Sequence[int]) -> pa.Table:
+    columns = {name: array("q") for name in ("_source", "mix_block", "mix_slot", "mix_release", "mix_deadline")}
+    appends = [column.append for column in columns.values()]
+    for row in schedule(shares, blocks):
+        for append, value in zip(appends, row):
+            append(value)
+    return pa.table({name: pa.Array.from_buffers(pa.int64(), len(c), [None, pa.py_buffer(c)]) for name, c in columns.items()})
 
 
 def mixed(
@@ -60,13 +72,12 @@ def mixed(
     source_col: str = "source",
     id_col: str = "doc_id",
     block_rows: int = BLOCK_ROWS,
-    cycle: int = CYCLE_SLOTS,
 ) -> DataFrame:
     """``docs`` with ``mix_block, mix_slot, mix_place, mix_release, mix_deadline`` added.
 
     Reading by ``mix_slot`` and ``mix_place`` gives the mix. Without ``weights``, each source
     weighs the square root of its row count, which lifts small sources; sources missing from
-    given weights weigh as little as possible. Rows of a source follow each other in an order
+    given weights come in where the others leave slots empty. Rows of a source follow each other in an order
     fixed by a hash of their id. Null is a source like any other. An empty table stays empty.
     Existing columns of the added names are replaced. The list of sources is a catalogue that
     the driver can hold; their rows never reach it.
@@ -77,17 +88,13 @@ def mixed(
     given = {s: n**0.5 for s, n in sizes.items()} if weights is None else {s: weights.get(s, 0.0) for s in sizes}
     if not any(given.values()):
         given = dict.fromkeys(sizes, 1.0)
-    slots = slots_per_cycle(given, cycle) if sizes else {}
-    length = sum(slots.values())
+    sources = list(sizes)
 
     spark = docs.sparkSession
-    order = {s: i for i, s in enumerate(slots)}
     catalogue = spark.createDataFrame(
-        [(s, order[s], slots[s], -(-sizes[s] // NUMBERED_TOGETHER)) for s in slots], "_name string, _source int, _share int, _parts int"
-    )
-    schedule = spark.createDataFrame(
-        [(order[s], *row) for s, *row in cycle_schedule(slots)], "_source int, _turn long, _slot int, _release int, _deadline int"
+        [(s, i, -(-sizes[s] // NUMBERED_TOGETHER)) for i, s in enumerate(sources)], "_name string, _source int, _parts int"
     )
+    slots = spark.createDataFrame(_schedule_table(whole_shares([given[s] for s in sources]), [-(-sizes[s] // block_rows) for s in sources]))
 
     shuffled = F.xxhash64(id_col)
     part = F.shiftright(F.shiftrightunsigned(shuffled, 33) * F.col("_parts"), 31)
@@ -106,15 +113,5 @@ def mixed(
     blocks = numbered.withColumns({
         "mix_block": F.floor(F.col("_number") / block_rows),
         "mix_place": (F.col("_number") % block_rows).cast("int"),
-    }).withColumns({
-        "_turn": F.col("mix_block") % F.col("_share"),
-        "_offset": F.floor(F.col("mix_block") / F.col("_share")) * length,
     })
-    return blocks.join(F.broadcast(schedule), ["_source", "_turn"]).select(
-        *[docs[c] for c in docs.columns],
-        "mix_block",
-        (F.col("_offset") + F.col("_slot")).alias("mix_slot"),
-        "mix_place",
-        (F.col("_offset") + F.col("_release")).alias("mix_release"),
-        (F.col("_offset") + F.col("_deadline")).alias("mix_deadline"),
-    )
+    return blocks.join(slots.hint("merge"), ["_source", "mix_block"]).select(*[docs[c] for c in docs.columns], *added)

@@ -90,6 +90,24 @@ def test_mix_stays_within_one_block(spark, monkeypatch):
         assert all(abs(served[s] - w * (slot + 1)) < 1 for s, w in weights.items())
 
 
+def test_mix_does_not_drift(spark):
+    """Weights that no cycle of slots can hold exactly, over many slots."""
+    for weights in ({"a": 1 / 3, "b": 1 / 3, "c": 1 / 3}, {"a": 0.7, "b": 0.2996, "c": 0.0004}):
+        rows = spark.range(9000).select("id", F.element_at(F.array(*map(F.lit, "abc")), (F.col("id") % 3 + 1).cast("int")).alias("source"))
+        by_slot = {r.mix_slot: r.source for r in source_mixing.mixed(rows, weights, id_col="id", block_rows=1).collect()}
+        assert len(by_slot) == 9000
+        served = dict.fromkeys(weights, 0)
+        for slot in range(4200):  # until the first source runs out
+            served[by_slot[slot]] += 1
+            assert all(abs(served[s] - w * (slot + 1)) < 1 for s, w in weights.items())
+
+
+def test_mix_puts_sources_without_weight_last(spark):
+    rows = spark.range(90).select("id", F.when(F.col("id") % 3 > 0, "a").otherwise("b").alias("source"))
+    found = source_mixing.mixed(rows, {"a": 1.0}, id_col="id").orderBy("mix_slot", "mix_place").collect()
+    assert [r.source for r in found] == ["a"] * 60 + ["b"] * 30
+
+
 def test_language(docs, empty):
     model = language_id.train(docs)
     found = {r.doc_id: r.found for r in docs.select("doc_id", language_id.language(F.col("text"), model).alias("found")).collect()}
