@@ -2,7 +2,7 @@
 
 Known words are scored by their log frequency in each language. An unknown word is scored by the
 longest of its character n-grams that are known: five letters, else four, and so on. Words and
-n-grams are counted by Spark on a bounded sample of labelled texts; only the most frequent of
+n-grams are counted by Spark on a bounded sample of the texts of each language; only the most frequent of
 each language go into the model, whose size is therefore fixed.
 """
 
@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-TRAINING_DOCS = 20_000
+#: Texts that each language is learned from, about; all of them if it has fewer.
+TRAINING_DOCS = 10_000
 WORDS_PER_LANGUAGE = 20_000
 NGRAMS_PER_LANGUAGE = 20_000
 LONGEST_NGRAM = 5
@@ -93,11 +94,13 @@ def _scores(counts: DataFrame, languages: list[str]) -> tuple[dict[str, int], np
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", limit: int = TRAINING_DOCS) -> LanguageModel:
     """Learn from rows whose text and language are not null.
 
-    About ``limit`` texts are taken, chosen by their hash; copies of a text count once, however many there are.
+    About ``limit`` texts of each language are taken, chosen by their hash, so that rare languages are
+    learned in any table. Copies of a text count once, however many there are.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    share = min(1.0, limit / max(1, rows.count()))
-    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < round(share * 1_000_000)).distinct()
+    texts = rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("_texts"))
+    place = F.shiftrightunsigned(F.xxhash64("text"), 1) / 2.0**63
+    sample = rows.join(F.broadcast(texts), "lang").filter((F.col("_texts") <= limit) | (place * F.col("_texts") < limit)).select("text", "lang").distinct()
     words = _most_frequent(
         sample.select("lang", F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("word")).filter("word <> ''"), "word", WORDS_PER_LANGUAGE
     ).checkpoint()

@@ -116,6 +116,15 @@ def test_language(docs, empty):
     assert {r[0].lang_pred for r in docs.select(language_id.language(F.col("text"), untrained)).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    """Made-up texts: one language has many, one has three, and one has a single text in many copies."""
+    number = F.col("id").cast("string")
+    lang = F.when(F.col("id") < 3, "la").when(F.col("id") < 1000, "eo").otherwise("en")
+    text = F.when(lang == "la", F.concat(F.lit("navis portum reliquit "), number)).when(lang == "eo", "la birdo kantas").otherwise(F.concat(F.lit(PROSE), number))
+    model = language_id.train(spark.range(5000).select(text.alias("text"), lang.alias("lang")), limit=50)
+    assert model.languages == ["en", "eo", "la"] and model.predict("portum reliquit")[0] == "la"
+
+
 def test_quality(spark, docs, empty):
     labels = spark.createDataFrame([(4, 1), (5, 1), (3, 0), (9, 0), (7, None), (None, 1)], "doc_id long, quality int")
     for known in (labels, labels.limit(0), labels.filter("quality = 1")):
