@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotaline.llm import decontamination, exact_dedup, language_id, license_scan, main_text, near_duplicates, quality_ranking, source_mixing, url_rules
+from quotaline.llm import decontamination, exact_dedup, language_id, license_scan, main_text, near_duplicates, personal_data, quality_ranking, source_mixing, url_rules
 
 #: Judged before any word rule; the longest that fits wins.
 SITE_RULES = (
@@ -82,3 +82,22 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return near_duplicates.similar_groups(_table(spark, root, "documents"), width=3, percent=90)
+
+
+def personal_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds personal data, with a digest of the kinds that are always reported."""
+    always = {k.name for k in personal_data.KINDS if k.always}
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = personal_data.personal_data(_table(spark, root, "documents"))
+    return found.select(
+        "doc_id",
+        *[number(kind) for kind in ("email", "ip", "card", "phone")],
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*always))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
