@@ -118,6 +118,33 @@ def missed_late_events(
     )
 
 
+def undelivered_orders(events: DataFrame, routes: DataFrame, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Orders released to routing of which no daily run could ever deliver an event, and why.
+
+    An event reaches a run if its order number, as written, has a routing row and it was recorded by
+    the day after it happened. One such event is enough for an order, however its number is written elsewhere. Without
+    any, the reason is ``NO_ROUTE`` if none of the order's events is routed, else ``LATE``. Events are
+    reduced to one row per written number before they meet the routes; notes only count as different
+    or equal, so a digest stands for them.
+    """
+    different = release_events(events, rules).select("order_id", "event_on", "recorded_at", F.sha2("note", 256).alias("note")).distinct()
+    written = different.groupBy("order_id").agg(
+        F.count("*").alias("events"),
+        F.min("event_on").alias("released_on"),
+        F.bool_or(F.to_date("recorded_at") <= F.date_add("event_on", 1)).alias("in_time"),
+    )
+    known = routes.select("order_id").distinct().withColumn("is_routed", F.lit(True))
+    is_routed = F.coalesce("is_routed", F.lit(False))
+    orders = written.join(known, "order_id", "left").groupBy(without_commas("order_id").alias("order_id")).agg(
+        F.bool_or(is_routed).alias("is_routed"),
+        F.bool_or(is_routed & F.col("in_time")).alias("delivered"),
+        F.min("released_on").alias("released_on"),
+        F.sum("events").alias("events"),
+    )
+    reason = F.when(F.col("is_routed"), "LATE").otherwise("NO_ROUTE")
+    return orders.where(~F.col("delivered")).select("order_id", reason.alias("reason"), "released_on", "events")
+
+
 def event_text_cleanup(events: DataFrame, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Per event row: cleaned id, reference code, trimmed note, dotted day and a day key."""
     clean = without_commas("order_id")

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotaline.config import DEFAULT_RULES, ReportRules
 from quotaline.functions.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
-from quotaline.functions.numbers import MONEY, cents
+from quotaline.functions.numbers import MONEY, bround3, cents, ratio
 from quotaline.functions.text import branch_label, code
 
 INVOICE_LINE_COLUMNS = (
@@ -120,6 +120,29 @@ def branch_mtd_revenue(net: DataFrame, month: dt.date) -> DataFrame:
     )
 
 
+def branch_daily_pace(net: DataFrame, pace: DataFrame, days: DataFrame, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Net revenue and target of every branch on every day so far, with running totals.
+
+    ``net`` is ``invoice_net_revenue``, ``pace`` the branches' ``kpi.expected_pace`` and ``days`` the elapsed
+    days of ``month_day_spine``. Every branch with revenue or a target has a row for each day. The target falls
+    evenly on working days; its running total is the daily target times the working days so far.
+    """
+    branches = net.select("branch_id").union(pace.select("branch_id")).distinct().where(~F.col("branch_id").isin(*rules.excluded_branches))
+    every_day = days.agg(F.collect_list(F.struct("day", "is_working")).alias("days"))
+    grid = branches.withColumn("days", every_day.scalar()).select("branch_id", F.inline("days"))
+    rows = grid.join(net.withColumn("is_invoiced", F.lit(True)), ["day", "branch_id"], "left").join(pace.select("branch_id", "daily_target"), "branch_id", "left")
+
+    so_far = Window.partitionBy("branch_id").orderBy("day")
+    revenue = F.when(F.col("is_invoiced"), F.col("net_revenue")).otherwise(0).cast(TOTAL_MONEY)
+    share = F.when(F.col("daily_target").isNotNull(), F.when(F.col("is_working"), F.col("daily_target")).otherwise(0.0))
+    return rows.select(
+        "day", "branch_id", revenue.alias("net_revenue"), share.alias("daily_target"),
+        bround3(ratio(revenue, share)).alias("attainment"),
+        F.sum(F.coalesce("net_revenue", F.lit(0))).over(so_far).cast(TOTAL_MONEY).alias("revenue_to_date"),
+        (F.col("daily_target") * F.count_if("is_working").over(so_far)).alias("target_to_date"),
+    )
+
+
 def branch_revenue_history(net: DataFrame) -> DataFrame:
     """Net revenue per issue month and branch."""
     return net.groupBy(F.trunc("day", "month").alias("month"), "branch_id").agg(

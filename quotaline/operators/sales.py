@@ -14,10 +14,11 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotaline.config import (
+    BASES,
     CURRENT,
     DEFAULT_RULES,
     ISSUED,
@@ -29,9 +30,12 @@ from quotaline.config import (
 )
 from quotaline.functions.dates import ReportDates
 from quotaline.functions.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
-from quotaline.functions.numbers import bround3, cents, ratio
+from quotaline.functions.numbers import MONEY, bround3, cents, ratio
 from quotaline.functions.text import code
 
+# Type of exact sums of price × quantity.
+EXACT = "decimal(38,7)"
+
 # A named, closed date range: (label, first day, last day).
 Period = tuple[str, dt.date, dt.date]
 
@@ -62,8 +66,9 @@ def qualifying_orders(
     sectors: DataFrame,
     periods: Sequence[Period] | None,
     rules: ReportRules = DEFAULT_RULES,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Orders that count as sales on either date, with their sector and both dates (``EMISSAO``, ``BAIXA``).
+    """Orders that count as sales on either date, with their sector, both dates (``EMISSAO``, ``BAIXA``) and ``keep``.
 
     ``sectors`` maps (customer_id, address_id) to a sector (billing or customer sectors).
     The date filter is written on the raw date columns so that it reaches the Parquet scan.
@@ -74,7 +79,7 @@ def qualifying_orders(
     dated = orders.where(ok).select(
         "order_id", "customer_id", "address_id", F.col("issued_on").alias(ISSUED), F.col("settled_on").alias(SETTLED)
     )
-    return dated.join(sectors, ["customer_id", "address_id"]).select("order_id", "sector", ISSUED, SETTLED)
+    return dated.join(sectors, ["customer_id", "address_id"]).select("order_id", "sector", ISSUED, SETTLED, *keep)
 
 
 def _by_basis(dated: DataFrame, keep: Sequence[str], periods: Sequence[Period] | None) -> DataFrame:
@@ -141,6 +146,60 @@ def daily_sales_by_period(
     return _by_basis(dated, ["sector", "amount"], periods).groupBy("day", "sector", "basis", "period").agg(F.sum("amount").alias("sales"))
 
 
+def customer_sales(
+    lines: DataFrame,
+    fiscal_codes: DataFrame,
+    orders: DataFrame,
+    periods: Sequence[Period] | None,
+    rules: ReportRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Exact sales per (customer_id, day, sector, basis, period) over ``qualifying_orders`` that keep their customer.
+
+    Lines are summed per customer and pair of dates before any shuffle of the sums, so a customer
+    with a large share of all lines is no larger than the others after it.
+    """
+    sold = sale_lines(lines, fiscal_codes, rules).join(orders, "order_id")
+    dated = sold.groupBy("customer_id", "sector", ISSUED, SETTLED).agg(F.sum("amount").alias("sales"))
+    return _by_basis(dated, ["customer_id", "sector", "sales"], periods)
+
+
+def sector_growth_drivers(by_customer: DataFrame, customers: DataFrame) -> DataFrame:
+    """What every customer added to a sector's sales in each of the two periods, and the change between them.
+
+    Exact amounts, zero in a period without sales: new buyers have no ``prior_year``, lost ones no
+    ``actual``. Customers are named last, when only their sums are left.
+    """
+
+    def total(period: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("period") == period, F.col("sales"))), F.lit(0)).cast(EXACT)
+
+    totals = by_customer.groupBy("sector", "basis", "customer_id").agg(total(CURRENT).alias("actual"), total(PRIOR).alias("prior_year"))
+    # One digit less than the type allows leaves room for the difference at full scale.
+    change = F.col("actual").cast("decimal(37,7)") - F.col("prior_year").cast("decimal(37,7)")
+    return totals.join(customers.select("customer_id", "name"), "customer_id", "left").select(
+        "sector", "basis", "customer_id", "name", "actual", "prior_year", change.cast(EXACT).alias("change")
+    )
+
+
+def customer_sales_and_revenue(by_customer: DataFrame, invoice_groups: DataFrame) -> DataFrame:
+    """What each customer ordered, settled and was invoiced per month, exact.
+
+    Orders and invoices are each summed per customer and month before they meet, in one union and one more
+    sum, so a customer found on one side only keeps its row. An amount without any value is null.
+    """
+    names = {ISSUED: "issued_sales", SETTLED: "settled_sales"}
+    month = F.trunc("day", "month").alias("month")
+    sold = by_customer.groupBy(month, "customer_id").agg(
+        *[F.sum(F.when(F.col("basis") == basis, F.col("sales"))).alias(name) for basis, name in names.items()]
+    )
+    invoiced = invoice_groups.groupBy(month, "customer_id").agg(F.sum("net").alias("net_revenue"))
+    return (
+        sold.unionByName(invoiced, allowMissingColumns=True)
+        .groupBy("month", "customer_id")
+        .agg(*[F.sum(name).cast(EXACT).alias(name) for name in names.values()], F.sum("net_revenue").cast("decimal(38,2)").alias("net_revenue"))
+    )
+
+
 def daily_sales(by_period: DataFrame) -> DataFrame:
     """The (day, sector, basis, sales) rows of ``daily_sales_by_period``."""
     return by_period.select("day", "sector", "basis", "sales")
@@ -164,6 +223,38 @@ def sector_rollup(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def ytd_attainment(by_period: DataFrame, targets: DataFrame, start: dt.date, end: dt.date, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Sales since ``start`` against the targets since then, at the end of every month up to ``end``.
+
+    ``by_period`` holds the daily sales from ``start`` to ``end``. Every sector with sales or a target has a
+    row in every month. Running totals add up exact amounts and are rounded once.
+    """
+    month = F.trunc("day", "month").alias("month")
+    monthly = by_period.select(month, "sector", "basis", "sales")
+    sold = monthly.groupingSets([["month", "basis", "sector"], ["month", "basis"]], "month", "basis", "sector").agg(
+        F.sum("sales").alias("sales"), F.grouping("sector").alias("is_total")
+    )
+    sold = sold.select("month", "basis", F.when(F.col("is_total") == 1, TOTAL_LABEL).otherwise(F.col("sector")).alias("sector"), "sales")
+    goals = (
+        targets.where(F.col("month").between(F.lit(start), F.lit(end)) & (code("scope") == rules.sector_scope))
+        .groupBy(F.trunc("month", "month").alias("month"), code("sector").alias("sector"))
+        .agg(F.sum("target").alias("target"))
+        .where(F.col("sector").isNotNull())
+    )
+    bases = F.explode(F.array(*[F.lit(b) for b in BASES])).alias("basis")
+    spine = (
+        sold.select("sector").union(goals.select("sector")).distinct().select("sector", bases)
+        .select("*", F.explode(F.sequence(F.trunc(F.lit(start), "month"), F.lit(end), F.expr("interval 1 month"))).alias("month"))
+    )
+    so_far = Window.partitionBy("sector", "basis").orderBy("month")
+    totals = spine.join(sold, ["month", "basis", "sector"], "left").join(goals, ["month", "sector"], "left").select(
+        "month", "sector", "basis",
+        cents(F.sum("sales").over(so_far)).alias("sales"),
+        F.sum("target").over(so_far).cast(MONEY).alias("target"),
+    )
+    return totals.withColumn("attainment", bround3(ratio(F.col("sales"), F.col("target"))))
+
+
 def run_period_sales(daily: DataFrame, runs: DataFrame) -> DataFrame:
     """Month-to-date and prior-year sales of every run, per sector and basis, with GERAL rows.
 

@@ -98,6 +98,14 @@ def prior_year_mtd_sales_job(
     return sales.prior_year_mtd_sales(sales_by_period(spark, root, as_of, rules), dates)
 
 
+def ytd_daily_sales(t: SourceTables, start: dt.date, end: dt.date, rules: ReportRules) -> DataFrame:
+    """Daily sales to active customers over [start, end]."""
+    sectors = customer_sectors(t.addresses, t.zones, t.customers, rules)
+    periods = [("YTD", start, end)]
+    orders = sales.qualifying_orders(t.order_headers, sectors, periods, rules)
+    return sales.daily_sales_by_period(t.order_lines, t.fiscal_codes, orders, periods, rules)
+
+
 def ytd_sales_job(
     spark: SparkSession,
     root: str,
@@ -106,11 +114,7 @@ def ytd_sales_job(
     rules: ReportRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Cumulative sales per sector and basis over [start, end], for active customers only."""
-    t = _tables(spark, root)
-    sectors = customer_sectors(t.addresses, t.zones, t.customers, rules)
-    periods = [("YTD", to_date(start), to_date(end))]
-    orders = sales.qualifying_orders(t.order_headers, sectors, periods, rules)
-    return sales.ytd_sales(sales.daily_sales_by_period(t.order_lines, t.fiscal_codes, orders, periods, rules))
+    return sales.ytd_sales(ytd_daily_sales(_tables(spark, root), to_date(start), to_date(end), rules))
 
 
 def all_daily_sales(spark: SparkSession, root: str | SourceTables, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
@@ -124,6 +128,37 @@ def monthly_sales_history_job(spark: SparkSession, root: str, rules: ReportRules
     return sales.monthly_sales_history(all_daily_sales(spark, root, rules))
 
 
+def ytd_attainment_job(
+    spark: SparkSession, root: str, start: dt.date = YTD_START, end: dt.date = YTD_END, rules: ReportRules = DEFAULT_RULES
+) -> DataFrame:
+    """Cumulative sales of active customers against cumulative targets, per month, sector and basis."""
+    t = _tables(spark, root)
+    start, end = to_date(start), to_date(end)
+    return sales.ytd_attainment(ytd_daily_sales(t, start, end, rules), t.targets, start, end, rules)
+
+
+def customer_sales(t: SourceTables, periods: list[sales.Period] | None, rules: ReportRules) -> DataFrame:
+    """Daily sales per customer, sector and basis in the periods, or over all dates."""
+    orders = sales.qualifying_orders(
+        t.order_headers, billing_sectors(t.addresses, t.zones, rules), periods, rules, keep=["customer_id"]
+    )
+    return sales.customer_sales(t.order_lines, t.fiscal_codes, orders, periods, rules)
+
+
+def sector_growth_drivers_job(
+    spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, rules: ReportRules = DEFAULT_RULES
+) -> DataFrame:
+    """Which customers explain each sector's rise or fall against the same days last year."""
+    t = _tables(spark, root)
+    return sales.sector_growth_drivers(customer_sales(t, sales.report_periods(ReportDates.of(as_of)), rules), t.customers)
+
+
+def customer_sales_and_revenue_job(spark: SparkSession, root: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """What each customer ordered, settled and was invoiced per month, over every date."""
+    t = _tables(spark, root)
+    return sales.customer_sales_and_revenue(customer_sales(t, None, rules), _month_groups(t, None, rules))
+
+
 def sector_growth_job(
     spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, rules: ReportRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -330,6 +365,17 @@ def branch_pace_variance_job(
     return kpi.pace_variance(kpi.attainment(actual, goal, BRANCH_KEYS), pace, BRANCH_KEYS)
 
 
+def branch_daily_pace_job(
+    spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, rules: ReportRules = DEFAULT_RULES
+) -> DataFrame:
+    """Revenue and target of each branch on every day of the month so far, with running totals."""
+    t = _tables(spark, root)
+    days = calendar.month_day_spine(spark, t.holidays, ReportDates.of(as_of)).where("elapsed")
+    return invoices.branch_daily_pace(
+        invoice_net_revenue_job(spark, t, as_of, rules), branch_expected_pace_job(spark, t, as_of, rules), days, rules
+    )
+
+
 def branch_kpi_wide_job(
     spark: SparkSession,
     root: str | SourceTables,
@@ -379,6 +425,12 @@ def missed_late_events_job(spark: SparkSession, root: str, rules: ReportRules =
     return feed.missed_late_events(t.order_events, t.order_routes, rules)
 
 
+def undelivered_orders_job(spark: SparkSession, root: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Released orders that no daily feed ever delivered, with the reason."""
+    t = _tables(spark, root)
+    return feed.undelivered_orders(t.order_events, t.order_routes, rules)
+
+
 def string_functions_job(spark: SparkSession, root: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     return feed.event_text_cleanup(_tables(spark, root).order_events, rules)
 

@@ -15,14 +15,28 @@ from pyspark.sql import SparkSession
 # counts at run time and splits skewed join partitions (a single customer or fiscal code
 # can hold a large share of all rows). The Bloom filter limits let joins drop fact rows before
 # their shuffle also where the other side is large, up to a month of orders or invoices.
+JOIN_FILTER_CONF = {
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1g",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1t",
+}
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1g",
-    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1t",
     "spark.sql.session.timeZone": "UTC",
-}
+} | JOIN_FILTER_CONF
+
+
+def filter_joins(spark: SparkSession) -> None:
+    """Set the Bloom filter limits of the session, except for those that it sets itself.
+
+    Spark's own limits allow a filter only from sides of up to 10 MB, so that a month of orders or
+    invoices would be joined to the shuffled lines of all years.
+    """
+    chosen = spark.conf.getAll
+    for key, value in JOIN_FILTER_CONF.items():
+        if key not in chosen:
+            spark.conf.set(key, value)
 
 
 def work_dir(spark: SparkSession) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quotaline.session import filter_joins
 from quotaline.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 
 
@@ -68,9 +69,13 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str
 
 
 class SourceTables:
-    """The twelve extract tables of one folder, each read once with its declared schema."""
+    """The twelve extract tables of one folder, each read once with its declared schema.
+
+    Every job reads its tables here, so this also sets the session's limits for join filters.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
+        filter_joins(spark)
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = {}
