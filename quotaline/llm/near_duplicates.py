@@ -10,8 +10,8 @@ What keeps this small on real text:
 * Documents with equal sets count as one.
 * Shingles that many documents use (shared passages, boilerplate) come last in every order. They
   are counted over all documents, as four bytes each, and the most used are broadcast.
-* Large families of similar texts are linked first, each document with the family's smallest
-  under a few hashes. Pairs inside one family are then left out of the join, so their number does
+* Large families of similar texts are linked first, each document with the likely original among
+  those that share a few hashes with it. Pairs inside one family are then left out of the join, so their number does
   not grow with the square of the family.
 """
 
@@ -166,12 +166,29 @@ def _profiles(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(summarise, "doc_id long, n_shingles long, digest binary, families array<long>")
 
 
-def _family_links(heads: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links of documents with the smallest document of their likely families."""
+def _own_shares(texts: DataFrame, width: int, frequent: Broadcast, bits: int) -> DataFrame:
+    """``doc_id, own``: which share of a document's shingles is not frequent."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            shares = [1 - np.isin(_count_keys(s, bits), frequent.value).mean() for s in _sets(batch, width)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(shares, pa.float64())], ["doc_id", "own"])
+
+    return texts.mapInArrow(count, "doc_id long, own double")
+
+
+def _family_links(heads: DataFrame, texts: DataFrame, width: int, percent: int, frequent: Broadcast, bits: int) -> DataFrame:
+    """Links of documents with the likely original of their families: the one with the fewest shingles of its own.
+
+    Copies with changes of their own are similar to the original, but often not to each other.
+    """
     keys = heads.select("doc_id", F.posexplode("families").alias("hash", "key"))
-    leads = keys.groupBy("hash", "key").agg(F.min("doc_id").alias("lead"), F.count("*").alias("size")).filter("size > 1")
-    pairs = keys.join(leads, ["hash", "key"]).filter("doc_id > lead").select(F.col("lead").alias("a"), F.col("doc_id").alias("b"))
-    return _similar(pairs.distinct(), texts, width, percent)
+    met = keys.groupBy("hash", "key").count().filter("count > 1").drop("count")
+    keys = keys.join(met, ["hash", "key"]).checkpoint()
+    own = _own_shares(texts.join(_if_few(keys.select("doc_id").distinct()), "doc_id", "left_semi"), width, frequent, bits)
+    leads = keys.join(own, "doc_id").groupBy("hash", "key").agg(F.min_by("doc_id", F.struct("own", "doc_id")).alias("lead"))
+    pairs = keys.join(leads, ["hash", "key"]).filter("doc_id <> lead")
+    return _similar(pairs.select(F.least("doc_id", "lead").alias("a"), F.greatest("doc_id", "lead").alias("b")).distinct(), texts, width, percent)
 
 
 def _sharing(texts: DataFrame, order: int, width: int, percent: int, frequent: Broadcast, bits: int) -> DataFrame:
@@ -221,11 +238,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     heads = classes.filter("head is not null").select(F.col("head").alias("doc_id"))
     texts = texts.join(_if_few(heads), "doc_id", "left_semi")
 
-    links = _family_links(profiles.join(heads, "doc_id", "left_semi"), texts, width, percent).checkpoint()
+    frequent = spark.sparkContext.broadcast(_frequent(texts, width, bits))
+    links = _family_links(profiles.join(heads, "doc_id", "left_semi"), texts, width, percent, frequent, bits).checkpoint()
     families = components(links).toDF("doc_id", "family")
     members = texts.join(_if_few(families), "doc_id", "left").withColumn("family", F.coalesce("family", "doc_id"))
 
-    frequent = spark.sparkContext.broadcast(_frequent(texts, width, bits))
     pairs = None
     for order in ORDERS:
         if pairs is not None:

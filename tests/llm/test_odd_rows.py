@@ -53,6 +53,25 @@ def test_a_large_family_is_one_group(spark):
     assert len(found) == 600 and {r.component_id for r in found} == {0}
 
 
+@pytest.mark.parametrize("size", [300, 900])
+def test_compared_pairs_grow_with_the_copies_not_their_square(spark, monkeypatch, size):
+    """Every copy has changes of its own, so it is similar to the original (the last id), but not to other copies."""
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join(f"own{n}x{i}" if i in (n * 7 % 200, (n * 13 + 50) % 200, (n * 29 + 90) % 200) else w for i, w in enumerate(words)) for n in range(size)]
+    compared = []
+    similar = near_duplicates._similar
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return similar(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_similar", counted)
+    docs = spark.createDataFrame(list(enumerate([*texts, " ".join(words)])), "doc_id long, text string")
+    found = near_duplicates.similar_groups(docs).collect()
+    assert {r.component_id for r in found} == {0}
+    assert sum(compared) <= 10 * size
+
+
 def test_benchmark_hits(spark, docs, empty):
     items = spark.createDataFrame([(1, PROSE), (1, PROSE), (2, None), (3, "--"), (4, "word"), (5, "five six")], "item_id int, text string")
     found = {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in decontamination.benchmark_hits(docs, items).collect()}
