@@ -103,7 +103,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     labels = labels.select(F.col(id_col).alias("_id"), (F.col(label_col) == 1).alias("_good")).dropna()
     share = min(1.0, limit / max(1, labels.count()))
     chosen = labels.filter(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < round(share * 1_000_000))
-    rows = docs.join(F.broadcast(chosen), docs[id_col] == F.col("_id")).select(_feature_column(docs[text_col]).alias("row"), "_good").toPandas()
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    rows = texts.join(F.broadcast(chosen), "_id").select(_feature_column(F.col("_text")).alias("row"), "_good").toPandas()
     return fit(np.array(rows["row"].tolist(), float).reshape(-1, FEATURES), rows["_good"].to_numpy(bool))
 
 

@@ -7,7 +7,8 @@ earliest deadline in each slot meets all of them, so after any number of slots e
 less than one block away from its exact share.
 
 Releases and deadlines come from the exact weights, so no rounding adds up, however long the mix
-is. The driver works the schedule out, 40 bytes for each block, and blocks look their slot up in it.
+is. The driver works the schedule out and blocks look their slot up in it. Blocks grow with the
+corpus, so that the schedule never has more than ``SCHEDULED_BLOCKS`` besides one for each source.
 Sources that run out leave their slots empty; readers skip those, and nothing is dropped or repeated.
 """
 
@@ -23,7 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Rows in a block, unless that makes too many blocks.
 BLOCK_ROWS = 16
+#: Blocks that the driver schedules at most, 40 bytes each.
+SCHEDULED_BLOCKS = 1_000_000
 #: Share of a source without a weight: less than a block in any mix of up to a thousand million blocks.
 LEAST_SHARE = 1e-9
 #: Rows numbered by one window partition; large sources are spread over many.
@@ -71,12 +75,13 @@ def mixed(
     weights: Mapping[str | None, float] | None = None,
     source_col: str = "source",
     id_col: str = "doc_id",
-    block_rows: int = BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """``docs`` with ``mix_block, mix_slot, mix_place, mix_release, mix_deadline`` added.
 
     Reading by ``mix_slot`` and ``mix_place`` gives the mix. Without ``weights``, each source
-    weighs the square root of its row count, which lifts small sources; sources missing from
+    weighs the square root of its row count, which lifts small sources; without ``block_rows``, blocks
+    have ``BLOCK_ROWS`` rows, or a ``SCHEDULED_BLOCKS``-th of the table if that is more. Sources missing from
     given weights come in where the others leave slots empty. Rows of a source follow each other in an order
     fixed by a hash of their id. Null is a source like any other. An empty table stays empty.
     Existing columns of the added names are replaced. The list of sources is a catalogue that
@@ -89,17 +94,20 @@ def mixed(
     if not any(given.values()):
         given = dict.fromkeys(sizes, 1.0)
     sources = list(sizes)
+    block_rows = block_rows or max(BLOCK_ROWS, -(-sum(sizes.values()) // SCHEDULED_BLOCKS))
 
     spark = docs.sparkSession
     catalogue = spark.createDataFrame(
-        [(s, i, -(-sizes[s] // NUMBERED_TOGETHER)) for i, s in enumerate(sources)], "_name string, _source int, _parts int"
+        [(s, i, -(-sizes[s] // NUMBERED_TOGETHER)) for i, s in enumerate(sources)], "name string, _source int, parts int"
     )
     slots = spark.createDataFrame(_schedule_table(whole_shares([given[s] for s in sources]), [-(-sizes[s] // block_rows) for s in sources]))
 
-    shuffled = F.xxhash64(id_col)
-    part = F.shiftright(F.shiftrightunsigned(shuffled, 33) * F.col("_parts"), 31)
+    shuffled = F.xxhash64("id")
+    part = F.shiftright(F.shiftrightunsigned(shuffled, 33) * F.col("parts"), 31)
+    # The documents' own columns travel in one, so that their names cannot clash with those used here.
     rows = (
-        docs.join(F.broadcast(catalogue), F.col(source_col).cast("string").eqNullSafe(F.col("_name")))
+        docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"))
+        .join(F.broadcast(catalogue), F.col("source").eqNullSafe(F.col("name")))
         .withColumns({"_order": shuffled, "_part": part})
     )
     before = Window.partitionBy("_source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -107,11 +115,11 @@ def mixed(
         rows.groupBy("_source", "_part").agg(F.count("*").alias("_rows"))
         .select("_source", "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
     )
-    inside = Window.partitionBy("_source", "_part").orderBy("_order", id_col)
+    inside = Window.partitionBy("_source", "_part").orderBy("_order", "id")
     number = F.col("_start") + F.row_number().over(inside) - 1
     numbered = rows.join(starts, ["_source", "_part"]).withColumn("_number", number)
     blocks = numbered.withColumns({
         "mix_block": F.floor(F.col("_number") / block_rows),
         "mix_place": (F.col("_number") % block_rows).cast("int"),
     })
-    return blocks.join(slots.hint("merge"), ["_source", "mix_block"]).select(*[docs[c] for c in docs.columns], *added)
+    return blocks.join(slots.hint("merge"), ["_source", "mix_block"]).select("doc.*", *added)

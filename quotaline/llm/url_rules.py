@@ -91,6 +91,6 @@ def judged(pages: DataFrame, rules: Sequence[Rule], url_col: str = "url") -> Dat
         .filter(F.expr("address rlike regex"))
         .groupBy("address").agg(F.max(rank).alias("best"))
     )
-    return pages.withColumn("_address", address).join(fits, F.col("_address") == F.col("address"), "left").select(
-        *pages.columns, F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit("allow")).alias("verdict")
+    return pages.select(F.struct("*").alias("page"), address.alias("address")).join(fits, "address", "left").select(
+        "page.*", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit("allow")).alias("verdict")
     )

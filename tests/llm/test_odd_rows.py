@@ -247,3 +247,40 @@ def test_stages(spark, docs, empty, tmp_path):
         kept = stage(spark, docs, str(tmp_path))
         assert kept.columns[: len(docs.columns)] == docs.columns and 0 < kept.count() <= docs.count(), name
         assert stage(spark, empty, str(tmp_path)).count() == 0
+
+
+def test_stages_name_the_rows_that_stay(spark, tmp_path):
+    """One row of each text stays, whatever the ids; dropping a text leaves another one with the same id alone."""
+    spark.createDataFrame([(1, PROSE)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    other = "A quiet village lies between two hills, and every spring its people plant apple trees along the road to the mill."
+    near = f"{other} Still."
+    rows = [(None, PROSE), (None, PROSE), (5, PROSE), (7, PROSE), (7, other), (7, other), (None, near), (None, "unlike all the rest")]
+    docs = spark.createDataFrame([(i, t, "en", "web", 0, "clash") for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long, row string")
+    docs.write.parquet(f"{tmp_path}/documents")
+    docs = spark.read.parquet(f"{tmp_path}/documents")
+
+    def kept(stage):
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == docs.columns
+        return sorted(((r.doc_id or 0, r.text) for r in found.collect()))
+
+    assert kept(corpus_pipeline.first_copies) == sorted([(7, PROSE), (7, other), (0, near), (0, "unlike all the rest")])
+    assert {t for _, t in kept(corpus_pipeline.one_of_similar)} in ({PROSE, t, "unlike all the rest"} for t in (other, near))
+    assert len(kept(corpus_pipeline.one_of_similar)) == 3
+    assert kept(corpus_pipeline.free_of_benchmarks) == sorted((i or 0, t) for i, t in rows if t != PROSE)
+
+
+def test_clashing_columns(spark):
+    names = ["_id", "_text", "_source", "_order", "_part", "source", "name", "parts", "id", "address", "best", "page", "doc", "_address"]
+    rows = spark.createDataFrame([(i, PROSE, f"http://a.example.com/{i}", *names) for i in range(4)], ["doc_id", "text", "url", *names])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(4)], "doc_id long, quality int")
+    assert quality_ranking.train(rows, labels).weights.shape
+    assert {tuple(r)[3:17] for r in source_mixing.mixed(rows).collect()} == {tuple(names)}
+    assert {tuple(r)[3:17] for r in url_rules.judged(rows, url_rules.WORD_RULES).collect()} == {tuple(names)}
+
+
+def test_blocks_grow_with_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(source_mixing, "SCHEDULED_BLOCKS", 10)
+    rows = spark.range(1000).select("id", F.when(F.col("id") < 900, "a").otherwise("b").alias("source"))
+    found = source_mixing.mixed(rows, id_col="id").collect()
+    assert len({r.mix_slot for r in found}) == 10 and len({(r.mix_slot, r.mix_place) for r in found}) == 1000
