@@ -1,7 +1,12 @@
 """From raw documents to a training mix: language, copies, near copies, benchmark passages, source weights.
 
-Each stage takes what the one before it kept, written as Parquet and read again, so a failed run
-can start from the last stage written, and no stage carries the plan of another.
+Each stage takes what the one before it kept, written as Parquet and read again, so a lost executor
+costs work of one stage only, and no stage carries the plan of another.
+
+Stages decide on rows, not on ids: rows without an id or with a repeated one are judged like all
+others, and exactly one row of each text remains. Null texts count as empty; they go first, having no
+language. Texts of any length are read whole, further columns pass through under any name, and an
+empty table stays empty.
 """
 
 from __future__ import annotations
@@ -18,8 +23,13 @@ from quotaline.llm import decontamination, exact_dedup, language_id, near_duplic
 LEAST_CERTAINTY = 0.5
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``doc, row``: whole documents with a number for each row. The files read stay as they are, and so do the numbers."""
+    return docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+
+
+def _without(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
+    return numbered.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -30,19 +40,24 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def first_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one of all documents with the same text."""
-    return _without(docs, exact_dedup.copy_groups(docs).filter("not kept"))
+    """Keep one of all documents with the same text: the one with the largest id."""
+    rows = _numbered(docs)
+    copies = exact_dedup.copy_groups(rows.select(F.struct("doc.doc_id", "row").alias("doc_id"), "doc.text"))
+    return _without(rows, copies.filter("not kept").select("doc_id.row"))
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one of each group of near duplicates."""
-    return _without(docs, near_duplicates.similar_groups(docs).filter("doc_id <> component_id"))
+    rows = _numbered(docs)
+    groups = near_duplicates.similar_groups(rows.select("row", "doc.text"), id_col="row")
+    return _without(rows, groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("row")))
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold passages of benchmark items for a twentieth of their words or more."""
-    hits = decontamination.benchmark_hits(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return _without(docs, hits.filter("n_hit > 0 and 20 * n_hit >= n_words"))
+    rows = _numbered(docs)
+    hits = decontamination.benchmark_hits(rows.select("row", "doc.text"), spark.read.parquet(f"{root}/benchmark.parquet"), id_col="row")
+    return _without(rows, hits.filter("n_hit > 0 and 20 * n_hit >= n_words").select(F.col("doc_id").alias("row")))
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
