@@ -32,8 +32,10 @@ def table_path(root: str, name: str) -> str:
 # Files already checked in this process, with the schema they were compared with. A file that is
 # rewritten gets a new time and is checked again.
 _VERIFIED: set[tuple[str, int, int, str]] = set()
-# Files whose footers are read at the same time, each by a Spark task.
-FOOTERS_AT_ONCE = 16
+# Files whose footers are read at the same time. This mostly waits for the storage.
+FOOTERS_AT_ONCE = 64
+# Where Spark keeps the types of a file that Parquet itself does not know.
+SPARK_TYPES = "org.apache.spark.sql.parquet.row.metadata"
 
 
 def _files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
@@ -52,19 +54,41 @@ def _files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def _layouts(spark: SparkSession, paths: list[str], fmt: str) -> list[str]:
+    """For each file a text that is the same where columns and types are the same."""
+    if fmt != "parquet":
+        return paths
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    open_file, from_path = jvm.org.apache.parquet.hadoop.ParquetFileReader.open, jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath
+    hadoop_path = jvm.org.apache.hadoop.fs.Path
+
+    def layout(path: str) -> str:
+        reader = open_file(from_path(hadoop_path(path), conf))
+        try:
+            stored = reader.getFileMetaData()
+            return f"{stored.getSchema().toString()}\n{stored.getKeyValueMetaData().get(SPARK_TYPES)}"
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        return list(pool.map(layout, paths))
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read ``path`` with ``schema`` after checking that each of its files has exactly that schema."""
+    """Read ``path`` with ``schema`` after checking that each of its files has exactly that schema.
+
+    Files are told apart by their footers; Spark reads the schema of one file of each layout, so the
+    number of Spark jobs does not grow with the number of files.
+    """
     declared = schema.json()
     new = [key for file in _files(spark, path) if (key := (*file, declared)) not in _VERIFIED]
 
-    def check(key: tuple[str, int, int, str]) -> None:
-        stored = spark.read.format(fmt).load(key[0]).schema
+    layouts = dict(zip(_layouts(spark, [key[0] for key in new], fmt), new, strict=True))
+    for file, *_ in layouts.values():
+        stored = spark.read.format(fmt).load(file).schema
         if _shape(stored) != _shape(schema):
-            raise SchemaDriftError(f"{key[0]}: stored columns {_shape(stored)} differ from declared {_shape(schema)}")
-        _VERIFIED.add(key)
-
-    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
-        list(pool.map(check, new))
+            raise SchemaDriftError(f"{file}: stored columns {_shape(stored)} differ from declared {_shape(schema)}")
+    _VERIFIED.update(new)
     return spark.read.format(fmt).schema(schema).load(path)
 
 
