@@ -113,13 +113,17 @@ def _frequent(texts: DataFrame, width: int, bits: int) -> np.ndarray:
     return np.sort(counted.filter(level >= lowest).select("key").toArrow().column("key").to_numpy().astype(np.uint64))
 
 
+def _is_frequent(shingles: np.ndarray, frequent: np.ndarray, bits: int) -> np.ndarray:
+    if not len(frequent):
+        return np.zeros(len(shingles), bool)
+    keys = _count_keys(shingles, bits)
+    return frequent[np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)] == keys
+
+
 def _ranked(shingles: np.ndarray, order: int, frequent: np.ndarray, bits: int) -> np.ndarray:
     """The shingles as tokens that sort by this order: frequent ones last, otherwise as if at random."""
     tokens = reordered(shingles, order) >> np.uint64(1)
-    if len(frequent):
-        keys = _count_keys(shingles, bits)
-        at = np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)
-        tokens |= (frequent[at] == keys).astype(np.uint64) << np.uint64(63)
+    tokens |= _is_frequent(shingles, frequent, bits).astype(np.uint64) << np.uint64(63)
     return np.sort(tokens)
 
 
@@ -171,7 +175,7 @@ def _own_shares(texts: DataFrame, width: int, frequent: Broadcast, bits: int) ->
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            shares = [1 - np.isin(_count_keys(s, bits), frequent.value).mean() for s in _sets(batch, width)]
+            shares = [1 - _is_frequent(s, frequent.value, bits).mean() for s in _sets(batch, width)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(shares, pa.float64())], ["doc_id", "own"])
 
     return texts.mapInArrow(count, "doc_id long, own double")
