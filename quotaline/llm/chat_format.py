@@ -37,6 +37,8 @@ LAYOUTS: dict[tuple[str, ...], list[tuple[str, str]] | tuple[str, str, str]] = {
 ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 TURN = "struct<role:string,text:string>"
+#: Texts are as long as a row can hold; by default, the JSON reader gives up after 20 million characters.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 
 
 def fingerprint(record: Column) -> Column:
@@ -55,10 +57,10 @@ def fingerprint(record: Column) -> Column:
 def _turns(record: Column, mapping: list[tuple[str, str]] | tuple[str, str, str]) -> Column:
     if isinstance(mapping, tuple):
         name, role, text = mapping
-        parsed = F.from_json(record, f"`{name}` array<struct<`{role}`:string,`{text}`:string>>")
+        parsed = F.from_json(record, f"`{name}` array<struct<`{role}`:string,`{text}`:string>>", ANY_LENGTH)
         return F.transform(parsed[name], lambda m: F.struct(m[role].alias("role"), m[text].alias("text")))
     fields = sorted({f for _, f in mapping} | {r[1:] for r, _ in mapping if r[0] == "$"})
-    parsed = F.from_json(record, ", ".join(f"`{f}` string" for f in fields))
+    parsed = F.from_json(record, ", ".join(f"`{f}` string" for f in fields), ANY_LENGTH)
     turns = F.array(*[
         F.struct((parsed[role[1:]] if role[0] == "$" else F.lit(role.lstrip("?"))).alias("role"), parsed[text].alias("text"))
         for role, text in mapping
