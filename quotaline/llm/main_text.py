@@ -2,13 +2,16 @@
 
 Markup is stripped first: each block element gives a line, and elements that never hold the article
 (scripts, menus and the like) give none. Forms and elements labelled as adverts, reader comments,
-sidebars and so on are left out too, unless they hold most of the text: then they wrap the page, and
-only the labelled elements in them go. Where article elements mark the text, all of them are taken whole.
+sidebars and so on are left out too, unless they wrap the page, which shows by what is inside them
+(the page's title, say) and not by their size; then only the labelled elements in them go.
 
-On other pages, tags that only lay out the page leave gaps between stretches of lines. Text lengths
-without links are summed over a sliding window of lines. The main text starts at the first stretch
-where the sum surges and ends after the last, so menus before it and footers after it stay out.
-Short stretches in between stay in unless they are mostly links, and so does the title before it.
+Tags that only lay out the page leave gaps between stretches of lines. Text lengths without links are
+summed over a sliding window of lines. The main text starts at the first stretch where the sum surges
+and ends after the last, so menus before it and footers after it stay out. Short stretches in between
+stay in unless they are mostly links, and so does the title before it.
+
+Each article element has a surge and a dive of its own, so a short article beside a long one stays in.
+Text around articles must surge by itself.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 from itertools import groupby
 from typing import NamedTuple
@@ -56,23 +60,33 @@ APART_LABELS = {
 COMMENT_LABELS = {"comment", "comments", "disqus", "replies"}
 #: Words before a label that make it a trait of the element, as in "has-sidebar".
 TRAIT = re.compile(r"\b(?:has|no|with|without)[-_ ][\w-]*")
-#: A labelled element that holds more than this share of the text wraps it; comments may well be longer than what they are about.
-WRAPPER_SHARE = 0.5
-COMMENTED_SHARE = 0.8
+#: Words that mark lists of other articles.
+LISTING_LABELS = {"promo", "promotion", "recommended", "related", "sponsor", "sponsored", "widget"}
+#: What shows that a labelled element of a kind wraps the page: elements inside it, or a block of comments.
+WRAPPED = {
+    "comments": frozenset(),
+    "listing": frozenset({"h1", "main"}),
+    "form": frozenset({"h1", "main", "article", "comments", "nav", "header", "footer", "aside"}),
+    "other": frozenset({"h1", "main", "article", "comments"}),
+}
 
 
-def _wrapper_share(name: str, attributes: str, in_article: bool) -> float | None:
-    """The share of the text above which a labelled element stays in; None if it has no such label."""
+def _label_kind(name: str, attributes: str, in_article: bool) -> str | None:
+    """The kind of a labelled element, as in ``WRAPPED``; None if it has no such label."""
     if name in ("main", "html", "body"):
         return None
     labels = " ".join(m[1] or m[2] or m[3] or "" for m in LABEL.finditer(attributes))
     words = set(re.split(r"[^a-z]+", TRAIT.sub("", re.sub("([a-z])([A-Z])", r"\1 \2", labels).lower()))) if labels else set()
     if not COMMENT_LABELS.isdisjoint(words):
-        return COMMENTED_SHARE
+        return "comments"
     if name == "article":
-        return None if words.isdisjoint(("related", "promo")) else WRAPPER_SHARE
-    apart = name == "form" or not APART_LABELS.isdisjoint(words) or name not in INLINE and "header" in words and not in_article
-    return WRAPPER_SHARE if apart else None
+        return None if words.isdisjoint(("related", "promo")) else "listing"
+    if name == "form":
+        return "form"
+    if not LISTING_LABELS.isdisjoint(words):
+        return "listing"
+    apart = not APART_LABELS.isdisjoint(words) or name not in INLINE and "header" in words and not in_article
+    return "other" if apart else None
 
 
 class Line(NamedTuple):
@@ -80,13 +94,15 @@ class Line(NamedTuple):
     unlinked: int  # characters outside links
     stretch: int
     is_title: bool
-    in_article: bool
+    article: int  # number of the outermost article around it, or 0
     labelled: int  # the innermost labelled element around it, or -1
 
 
-class Labelled(NamedTuple):
+@dataclass
+class Labelled:
     around: int  # the next labelled element around it, or -1
-    wrapper_share: float
+    kind: str
+    wraps: bool = False
 
 
 def _lines(html: str) -> tuple[list[Line], list[Labelled]]:
@@ -95,7 +111,7 @@ def _lines(html: str) -> tuple[list[Line], list[Labelled]]:
     line: list[str] = []
     unlinked = stretch = 0
     in_link = is_title = False
-    depth = 0  # of open articles
+    depth = articles = 0  # articles that are open, and outermost ones so far
     at = 0
     apart, nested = "", 0  # the element that is being left out, and how often its name is open in it
     labelled: list[Labelled] = []
@@ -118,10 +134,14 @@ def _lines(html: str) -> tuple[list[Line], list[Labelled]]:
     def end_line() -> None:
         nonlocal unlinked, in_link
         if text := " ".join(unescape("".join(line)).split()):
-            lines.append(Line(text, min(unlinked, len(text)), stretch, is_title, depth > 0, inside[-1][2] if inside else -1))
+            lines.append(Line(text, min(unlinked, len(text)), stretch, is_title, articles if depth else 0, inside[-1][2] if inside else -1))
         line.clear()
         unlinked, in_link = 0, False
 
+    def holds(what: str) -> None:
+        for _, _, i in inside:
+            labelled[i].wraps |= what in WRAPPED[labelled[i].kind]
+
     def add(text: str) -> None:
         nonlocal unlinked
         line.append(text)
@@ -148,6 +168,7 @@ def _lines(html: str) -> tuple[list[Line], list[Labelled]]:
         opens = not closing and name not in VOID and not tag[3].endswith("/")
         if opens and (name in APART or name == "header" and not depth):
             end_line()
+            holds(name)
             apart, nested = name, 1
             continue
         if name == "a":
@@ -161,14 +182,17 @@ def _lines(html: str) -> tuple[list[Line], list[Labelled]]:
                 if name == "p" and closing:
                     continue
         was_labelled = closing and close(name)
-        share = _wrapper_share(name, tag[3], depth > 0) if opens else None
-        if share is not None:
+        kind = _label_kind(name, tag[3], depth > 0) if opens else None
+        if opens and name not in INLINE:
+            holds("comments" if kind == "comments" else name if kind is None else "")
+        if kind is not None:
             end_line()
-            labelled.append(Labelled(inside[-1][2] if inside else -1, share))
+            labelled.append(Labelled(inside[-1][2] if inside else -1, kind))
             places[name, opened[name]] = len(inside)
             inside.append((name, opened[name], len(labelled) - 1))
         opened[name] += opens
-        if name in ARTICLE and not was_labelled and share is None:
+        if name in ARTICLE and not was_labelled and kind is None:
+            articles += not closing and not depth
             depth = max(0, depth + (-1 if closing else 1))
     if not apart:
         add(html[at:])
@@ -177,19 +201,10 @@ def _lines(html: str) -> tuple[list[Line], list[Labelled]]:
 
 
 def _without_labelled(lines: list[Line], labelled: list[Labelled]) -> list[Line]:
-    """The lines outside labelled elements; those that hold most of the text, or of the articles if there are any, do not count."""
-    marked = [line for line in lines if line.in_article] or lines
-    held = [0] * len(labelled)
-    for line in marked:
-        if line.labelled >= 0:
-            held[line.labelled] += line.unlinked
-    for i in range(len(labelled) - 1, -1, -1):
-        if labelled[i].around >= 0:
-            held[labelled[i].around] += held[i]
-    total = sum(line.unlinked for line in marked)
+    """The lines outside labelled elements that do not wrap the page."""
     left_out: list[bool] = []
-    for (around, share), n in zip(labelled, held):
-        left_out.append(around >= 0 and left_out[around] or n <= share * total)
+    for element in labelled:
+        left_out.append(element.around >= 0 and left_out[element.around] or not element.wraps)
     return [line for line in lines if line.labelled < 0 or not left_out[line.labelled]]
 
 
@@ -221,8 +236,13 @@ def _between_surge_and_dive(lines: list[Line]) -> list[Line]:
 def main_text(html: str) -> str:
     """The article of one page, its blocks joined by single spaces; empty if there is none."""
     lines = _without_labelled(*_lines(html))
-    marked = [line for line in lines if line.in_article]
-    return " ".join(line.text for line in marked or _between_surge_and_dive(lines))
+    has_articles = any(line.article for line in lines)
+    kept = []
+    for article, part in groupby(lines, lambda line: line.article):
+        part = list(part)
+        if article or not has_articles or _densest(part) >= SURGE_CHARS:
+            kept += _between_surge_and_dive(part)
+    return " ".join(line.text for line in kept)
 
 
 def main_text_column(html: Column) -> Column:

@@ -1,5 +1,7 @@
 """Defined results for empty tables, nulls, repeated rows, long texts and clashing column names. All rows are made up."""
 
+import hashlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -209,6 +211,22 @@ def test_main_text_in_labelled_wrappers():
     assert main_text.main_text(f"<p class='notice'>Old page<p>{PROSE}<div class='comments'><p>{PROSE * 3}</div>") == PROSE
 
 
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_main_text_beside_longer_blocks(element):
+    """What is left out does not depend on how long it is."""
+    article = f"<{element}><h1>Title</h1><p>{PROSE}</p></{element}>"
+    for label in ("ad", "comments", "sidebar", "cookie-notice", "related"):
+        block = f"<div class='{label}'><h3>More</h3><p>{PROSE * 40}</p></div>"
+        for page in (article + block, block + article, f"<form id='page'><nav>Menu</nav>{block}{article}{block}</form>"):
+            assert main_text.main_text(f"<body>{page}") == f"Title {PROSE}"
+
+
+def test_main_text_ends_where_the_text_thins_out():
+    """Inside an article element too: short lines after the text are not part of it."""
+    page = f"<article><div>Share</div><div><h1>Title</h1><p>{PROSE}</p></div><div>3 min</div><div><p>{PROSE}</p></div><div>Print</div></article>"
+    assert main_text.main_text(page) == f"Title {PROSE} 3 min {PROSE}"
+
+
 def test_urls(spark):
     rules = (url_rules.site_rule("block", "example.org/a/b"), url_rules.site_rule("allow", "org/"), url_rules.word_rule("casino"))
     urls = [None, "", "no scheme", "http://EXAMPLE.org/a/bc?x", "http://x.example.org/a/", "http://notexample.org/casino", "http://a.com/Casino-1", "http://a.com/casinos", "http://org"]
@@ -241,6 +259,18 @@ def test_chat_layouts(spark):
     assert {r[0]: r[2] for r in read} == {i: "".join(text for role, text in t or [] if role == "assistant") for i, t in enumerate(turns)}
 
 
+def test_very_long_chat_turns(spark):
+    """Longer than a JSON reader takes by default; control strings at both ends."""
+    size = 21_000_000
+    long = F.concat(F.lit("</s>"), F.repeat(F.lit("x"), size), F.lit("[INST]"))
+    digest = hashlib.md5(f"</s>{'x' * size}[INST]".encode()).hexdigest()
+    records = spark.range(1).select("id", F.lit(0).alias("turn"), F.to_json(F.struct(F.lit("assistant").alias("role"), long.alias("text"))).alias("record"))
+    chats = chat_format.formatted(records, "id").checkpoint()
+    turns = chat_format.read_turns(F.col("formatted"))
+    assert [tuple(r) for r in chats.select(F.size(turns), F.md5(turns[0]["text"])).collect()] == [(1, digest)]
+    assert chats.select(F.md5(chat_format.loss_text(F.col("formatted"), F.col("loss_spans")))).first()[0] == digest
+
+
 def test_stages(spark, docs, empty, tmp_path):
     spark.createDataFrame([(1, PROSE)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     for name, stage in corpus_pipeline.STAGES:
