@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotaline.config import DEFAULT_AS_OF, DEFAULT_RULES, ReportRules
 from quotaline.functions.dates import ReportDates, runs_frame, to_date
-from quotaline.operators import calendar, invoices, kpi, sales, targets
+from quotaline.operators import calendar, invoices, kpi, order_flow, sales, targets
 from quotaline.operators.audit import calendar_arithmetic, line_arithmetic
 from quotaline.operators import events as feed
 from quotaline.operators.sectors import billing_sectors, customer_sectors
@@ -177,6 +177,29 @@ def open_order_backlog_job(
     )
 
 
+def sales_left_out_job(spark: SparkSession, root: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """What the sector report counts and what it leaves out, with the reason, over all order lines."""
+    t = _tables(spark, root)
+    return order_flow.sales_left_out(t.order_headers, t.order_lines, t.fiscal_codes, billing_sectors(t.addresses, t.zones, rules), rules)
+
+
+def settlement_curve_job(
+    spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, rules: ReportRules = DEFAULT_RULES
+) -> DataFrame:
+    """How much of each month's issued sales was settled after so many months, as known the day before ``as_of``."""
+    t = _tables(spark, root)
+    cutoff = ReportDates.of(as_of).cutoff
+    return order_flow.settlement_curve(
+        t.order_headers, t.order_lines, t.fiscal_codes, billing_sectors(t.addresses, t.zones, rules), cutoff, rules
+    )
+
+
+def order_fulfilment_times_job(spark: SparkSession, root: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """How far each month's orders got on their way to the customer, and how many days each step took."""
+    t = _tables(spark, root)
+    return order_flow.fulfilment_times(t.order_headers, t.order_events, t.order_routes, billing_sectors(t.addresses, t.zones, rules), rules)
+
+
 # --- targets and calendar ----------------------------------------------------------------
 
 
